@@ -65,7 +65,7 @@ def flagged_bars(seq: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFr
     NULL when absent), ``raw_ret``/``hfq_ret``/``qfq_ret``, ``hfq_flag``,
     ``qfq_flag``, ``detected`` and ``missing``, plus the adjustment columns.
     """
-    bars = adjusted_frame(tl.bars_only(seq))
+    bars = adjusted_frame(tl.bars_only(seq)).drop("hfq_close", "qfq_close")
     rets = _returns(F.col, F.col("is_first"))
     with_rets = bars.select(
         "*",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corpact.plans import adjust, bars, records
+from corpact.plans import adjust, audit, bars, records, refresh
 from tests.conftest import duck, table_sets
 from tests.frames import assert_same
 
@@ -38,3 +38,29 @@ def test_report_matches_reference_sql(spark, folder, report, sql, key, rel):
     got = report(spark, folder).toPandas()
     want = duck(folder).execute(sql).fetchdf()
     assert_same(got, want, key, rel=rel)
+
+MORE = [
+    (audit.auditable_tickers, audit.AUDITABLE_TICKERS_SQL, ["ticker"], 0),
+    (audit.aligned_series, audit.ALIGNED_SERIES_SQL, ["ticker", "trade_date"], 0),
+    (audit.divergence_flags, audit.DIVERGENCE_FLAGS_SQL, ["ticker", "trade_date"], 0),
+    (audit.detected_events, audit.DETECTED_EVENTS_SQL, ["ticker", "trade_date"], 0),
+    (audit.missing_events, audit.MISSING_EVENTS_SQL, ["ticker", "trade_date"], 0),
+    (audit.audit_actions, audit.AUDIT_ACTIONS_SQL, ["ticker"], 0),
+    (audit.load_audit_log, audit.LOAD_AUDIT_LOG_SQL, ["ticker"], 0),
+    (audit.audit_log_upsert, audit.AUDIT_LOG_UPSERT_SQL, ["ticker"], 0),
+    (audit.audit_log_changes, audit.AUDIT_LOG_CHANGES_SQL, ["ticker", "day"], 0),
+    (audit.implied_adjustments, audit.IMPLIED_ADJUSTMENTS_SQL, ["ticker", "trade_date"], 0),
+    (refresh.refresh_actions, refresh.REFRESH_ACTIONS_SQL, ["ticker", "seq", "ex_date"], 0),
+    (refresh.refresh_status, refresh.REFRESH_STATUS_SQL, ["ticker"], 0),
+    (refresh.one_sided_tickers, refresh.ONE_SIDED_TICKERS_SQL, ["ticker"], 0),
+    (refresh.record_value_conflicts, refresh.RECORD_VALUE_CONFLICTS_SQL, ["ticker", "ex_date", "field"], 0),
+    (refresh.refresh_changes, refresh.REFRESH_CHANGES_SQL, ["ticker", "ex_date"], 0),
+]
+
+
+@pytest.mark.parametrize("folder", table_sets(), ids=lambda f: f.rsplit("/", 1)[-1])
+@pytest.mark.parametrize("report,sql,key,rel", MORE, ids=[c[0].__name__ for c in MORE])
+def test_audit_and_refresh_match_reference_sql(spark, folder, report, sql, key, rel):
+    got = report(spark, folder).toPandas()
+    want = duck(folder).execute(sql).fetchdf()
+    assert_same(got, want, key, rel=rel)
