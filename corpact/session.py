@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,26 +41,3 @@ def work_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str
 def enable_gbk(spark: SparkSession) -> None:
     """Allow the GBK charset in CSV readers and writers (off by default in Spark 4)."""
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, on any Hadoop file system the session can reach."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(conf).exists(hpath)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpact.session import path_exists
 from corpact.sources.schemas import TABLES
+from corpact.sources.storage import exists
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table_or_empty(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Like :func:`read_table`, but an absent table reads as an empty one."""
     path = table_path(folder, name)
-    if path_exists(spark, path):
+    if exists(spark, path):
         return spark.read.schema(TABLES[name]).parquet(path)
     return spark.createDataFrame([], TABLES[name])
 
