@@ -102,7 +102,10 @@ def read_by_header(
 
 
 def _ticker_from_file() -> Column:
-    return F.regexp_extract(F.col("file_path"), r"([^/]+)\.csv$", 1)
+    """The ticker of a file: its ``ticker=<code>`` folder, else its name ``<code>.csv``."""
+    folder = F.regexp_extract(F.col("file_path"), r"/ticker=([^/]+)/[^/]*$", 1)
+    name = F.regexp_extract(F.col("file_path"), r"([^/]+)\.csv$", 1)
+    return F.when(folder != "", folder).otherwise(name)
 
 
 def read_vendor_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,11 +134,11 @@ def read_vendor_series(spark: SparkSession, folder: str, name: str) -> DataFrame
 def read_vendor_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per-ticker record files, either layout, with ex-dates kept as text.
 
-    The audit log file, which sits in the same folder, has other headers and
-    is skipped.  ``seq`` is the file's row label.
+    The audit log file, which sits in the same folder, lacks the ex-date
+    header and so is skipped.  ``seq`` is the file's row label.
     """
     rows = read_by_header(spark, folder, RECORD_HEADERS, "除权除息日", multiline=True)
-    return rows.where(~F.col("file_path").endswith("check_log.csv")).select(
+    return rows.select(
         _ticker_from_file().alias("ticker"),
         F.col("c0").try_cast("bigint").alias("seq"),
         "ex_date",
