@@ -90,10 +90,10 @@ def adjust_requested(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the tests.  It takes other routes than the
 # DataFrame plan on purpose: an ASOF JOIN snaps records to trading days and
 # list_reduce folds each bar's records in seq order.
-ADJUSTED_CTE = "WITH " + CLEAN_BARS_CTE + "," + PARSED_RECORDS_CTE + "," + RANGES_CTE + """,
+ADJUSTED_BODY = """,
 in_range AS (
   SELECT p.ticker, p.seq, p.ex_date, p.cash_per_10, p.bonus_per_10
-  FROM parsed_records p JOIN ranges r ON p.ticker = r.ticker
+  FROM adjust_records p JOIN ranges r ON p.ticker = r.ticker
   WHERE p.ex_date BETWEEN r.first_date AND r.last_date),
 snapped AS (
   SELECT i.*, b.trade_date
@@ -127,6 +127,10 @@ pct AS (
 adjusted AS (
   SELECT *, actual_pct / 100 + 1 AS adj_factor FROM pct)
 """
+STORED_RECORDS_CTE = """,
+adjust_records AS (SELECT ticker, seq, ex_date, cash_per_10, bonus_per_10 FROM parsed_records)
+"""
+ADJUSTED_CTE = "WITH " + CLEAN_BARS_CTE + "," + PARSED_RECORDS_CTE + "," + RANGES_CTE + STORED_RECORDS_CTE + ADJUSTED_BODY
 
 ADJUST_PRICES_SQL = ADJUSTED_CTE + """
 SELECT ticker, trade_date, open, high, low, close, volume, amount, reported_pct, prev_close, actual_pct, adj_factor
@@ -185,3 +189,58 @@ SELECT ticker, trade_date, close, adj_factor,
        CASE WHEN coalesce(n_null, 0) = 0 THEN last_close / nullif(coalesce(p, 1.0), 0) END AS qfq_close
 FROM chained
 """
+
+QFQ_PRICES_ASOF_SQL = ADJUSTED_CTE + """,
+cut AS (SELECT * FROM adjusted WHERE trade_date <= DATE '""" + AS_OF + """'),
+chained AS (
+  SELECT ticker, trade_date, close,
+         last_value(close) OVER (PARTITION BY ticker ORDER BY trade_date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_close,
+         product(adj_factor) OVER (PARTITION BY ticker ORDER BY trade_date
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS p,
+         count(*) FILTER (WHERE adj_factor IS NULL) OVER (PARTITION BY ticker ORDER BY trade_date
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS n_null
+  FROM cut)
+SELECT ticker, trade_date, close,
+       CASE WHEN coalesce(n_null, 0) = 0 THEN last_close / nullif(coalesce(p, 1.0), 0) END AS qfq_close
+FROM chained
+"""
+
+ADJUSTED_SERIES_CONSISTENCY_SQL = ADJUSTED_CTE + """,
+chained AS (
+  SELECT ticker, trade_date,
+         first_value(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS first_close,
+         product(CASE WHEN rn = 1 THEN 1.0 ELSE adj_factor END) OVER (PARTITION BY ticker ORDER BY trade_date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS p_h,
+         count(*) FILTER (WHERE rn > 1 AND adj_factor IS NULL) OVER (PARTITION BY ticker ORDER BY trade_date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_h,
+         last_value(close) OVER (PARTITION BY ticker ORDER BY trade_date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_close,
+         product(adj_factor) OVER (PARTITION BY ticker ORDER BY trade_date
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS p_q,
+         count(*) FILTER (WHERE adj_factor IS NULL) OVER (PARTITION BY ticker ORDER BY trade_date
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS n_q
+  FROM adjusted),
+both_series AS (
+  SELECT ticker,
+         CASE WHEN n_h = 0 THEN first_close * p_h END AS hfq,
+         CASE WHEN coalesce(n_q, 0) = 0 THEN last_close / nullif(coalesce(p_q, 1.0), 0) END AS qfq
+  FROM chained),
+ratios AS (
+  SELECT ticker, hfq / qfq AS r FROM both_series WHERE hfq IS NOT NULL AND qfq IS NOT NULL AND qfq <> 0)
+SELECT ticker, count(*)::BIGINT AS n_bars,
+       CASE WHEN min(r) < 0 AND max(r) > 0 THEN false
+            ELSE max(abs(r)) = min(abs(r)) OR coalesce(max(abs(r)) / nullif(min(abs(r)), 0) - 1 <= 1e-9, false)
+       END AS consistent
+FROM ratios GROUP BY ticker
+"""
+
+EXPORT_ADJUSTED_BARS_SQL = ADJUSTED_CTE + """
+SELECT ticker, trade_date, open, high, low, close, volume, amount, reported_pct, prev_close, actual_pct, adj_factor,
+       strftime(trade_date, '%Y-%m-%d') AS trade_date_text
+FROM adjusted
+"""
+
+ADJUST_WATCHLIST_SQL = (
+    "SELECT * FROM (" + ADJUST_PRICES_SQL + ") WHERE ticker IN (SELECT trim(ticker) FROM watchlist)"
+)

@@ -8,7 +8,8 @@ from corpact.operators import audit as ops
 from corpact.operators.bars import requested_tickers
 from corpact.operators.records import parse_action_records
 from corpact.plans.bars import CLEAN_BARS_CTE
-from corpact.plans.records import PARSED_RECORDS_CTE
+from corpact.plans.adjust import ADJUSTED_BODY, STORED_RECORDS_CTE
+from corpact.plans.records import PARSED_RECORDS_CTE, RANGES_CTE
 from corpact.sources.tables import Tables
 
 THRESHOLD = ops.DEFAULT_THRESHOLD
@@ -134,7 +135,7 @@ def audit_requested(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the tests: joins and correlated subqueries
 # instead of the timeline, with the default threshold 0.003.
-AUDIT_CTE = "WITH " + CLEAN_BARS_CTE + "," + PARSED_RECORDS_CTE + """,
+AUDIT_BODY = """,
 hfq AS (
   SELECT ticker, trade_date, max(CASE WHEN isnan(hfq_close) THEN NULL ELSE hfq_close END) AS hfq_close
   FROM hfq_bars GROUP BY ticker, trade_date),
@@ -179,7 +180,7 @@ flags AS (
 events AS (
   SELECT f.*, f.hfq_flag AND f.qfq_flag AS detected,
          f.hfq_flag AND f.qfq_flag AND NOT EXISTS (
-           SELECT 1 FROM parsed_records p WHERE p.ticker = f.ticker AND p.ex_date = f.trade_date) AS missing
+           SELECT 1 FROM audit_records p WHERE p.ticker = f.ticker AND p.ex_date = f.trade_date) AS missing
   FROM flags f),
 audit_rows AS (
   SELECT ticker,
@@ -196,6 +197,10 @@ previous_log AS (
     regexp_replace(coalesce(all_dates, ''), '\\.0(\\||$)', '\\1', 'g') AS all_dates
   FROM check_log)
 """
+STORED_AUDIT_RECORDS_CTE = """,
+audit_records AS (SELECT ticker, seq, ex_date, cash_per_10, bonus_per_10 FROM parsed_records)
+"""
+AUDIT_CTE = "WITH " + CLEAN_BARS_CTE + "," + PARSED_RECORDS_CTE + STORED_AUDIT_RECORDS_CTE + AUDIT_BODY
 
 AUDITABLE_TICKERS_SQL = AUDIT_CTE + "SELECT ticker FROM auditable"
 ALIGNED_SERIES_SQL = AUDIT_CTE + "SELECT ticker, trade_date, close, hfq_close, qfq_close FROM aligned"
@@ -223,3 +228,113 @@ SELECT ticker, day, 'new' AS change FROM (SELECT * FROM new_days WHERE day <> ''
 UNION ALL
 SELECT ticker, day, 'resolved' AS change FROM (SELECT * FROM old_days WHERE day <> '' EXCEPT SELECT * FROM new_days)
 """
+
+AUDIT_ADJUSTED_CTE = (
+    "WITH " + CLEAN_BARS_CTE + "," + PARSED_RECORDS_CTE + "," + RANGES_CTE + STORED_RECORDS_CTE + ADJUSTED_BODY
+    + STORED_AUDIT_RECORDS_CTE + AUDIT_BODY
+)
+
+VENDOR_RETURN_GAPS_SQL = AUDIT_ADJUSTED_CTE + """
+SELECT e.ticker, e.trade_date, a.actual_pct / 100 AS our_ret, e.hfq_ret, a.actual_pct / 100 - e.hfq_ret AS gap
+FROM events e JOIN adjusted a ON e.ticker = a.ticker AND e.trade_date = a.trade_date
+WHERE e.rn > 1 AND a.actual_pct IS NOT NULL AND e.hfq_ret IS NOT NULL AND abs(a.actual_pct / 100 - e.hfq_ret) > 0.003
+"""
+
+UNCONFIRMED_ACTIONS_SQL = AUDIT_ADJUSTED_CTE + """
+SELECT s.ticker, s.seq, s.ex_date, s.trade_date,
+       coalesce(e.hfq_flag, false) AS hfq_flag, coalesce(e.qfq_flag, false) AS qfq_flag
+FROM snapped s LEFT JOIN events e ON s.ticker = e.ticker AND s.trade_date = e.trade_date
+WHERE s.ticker IN (SELECT ticker FROM auditable) AND NOT coalesce(e.detected, false)
+"""
+
+ACTION_RATIO_CHECK_SQL = AUDIT_ADJUSTED_CTE + """
+SELECT a.ticker, a.trade_date, len(a.recs)::BIGINT AS n_records,
+       a.raw_prev_close / nullif(a.prev_close, 0) AS our_factor,
+       (1 + e.hfq_ret) / nullif(1 + e.raw_ret, 0) AS vendor_factor,
+       ((1 + e.hfq_ret) / nullif(1 + e.raw_ret, 0)) / nullif(a.raw_prev_close / nullif(a.prev_close, 0), 0) - 1
+         AS rel_gap
+FROM adjusted a JOIN events e ON a.ticker = e.ticker AND a.trade_date = e.trade_date
+WHERE a.recs IS NOT NULL
+"""
+
+AUDIT_SUMMARY_SQL = AUDIT_ADJUSTED_CTE + """,
+bar_counts AS (
+  SELECT ticker, count(*) AS n_bars, count(*) FILTER (WHERE detected) AS n_detected,
+         count(*) FILTER (WHERE missing) AS n_missing,
+         count(*) FILTER (WHERE hfq_flag AND NOT qfq_flag) AS n_hfq_only,
+         count(*) FILTER (WHERE qfq_flag AND NOT hfq_flag) AS n_qfq_only
+  FROM events GROUP BY ticker),
+unconfirmed AS (
+  SELECT s.ticker, count(*) AS n
+  FROM snapped s LEFT JOIN events e ON s.ticker = e.ticker AND s.trade_date = e.trade_date
+  WHERE s.ticker IN (SELECT ticker FROM auditable) AND NOT coalesce(e.detected, false)
+  GROUP BY s.ticker)
+SELECT b.ticker, b.n_bars::BIGINT AS n_bars, b.n_detected::BIGINT AS n_detected, b.n_missing::BIGINT AS n_missing,
+       b.n_hfq_only::BIGINT AS n_hfq_only, b.n_qfq_only::BIGINT AS n_qfq_only,
+       coalesce(u.n, 0)::BIGINT AS n_unconfirmed
+FROM bar_counts b LEFT JOIN unconfirmed u ON b.ticker = u.ticker
+"""
+
+AUDIT_THRESHOLD_SWEEP_SQL = AUDIT_CTE + """,
+levels AS (
+  SELECT unnest([0.001::DOUBLE, 0.002::DOUBLE, 0.003::DOUBLE, 0.005::DOUBLE, 0.01::DOUBLE, 0.02::DOUBLE])
+    AS threshold),
+scored AS (
+  SELECT e.ticker, l.threshold,
+         coalesce(abs(e.raw_ret - e.hfq_ret) > l.threshold, false)
+           AND coalesce(abs(e.raw_ret - e.qfq_ret) > l.threshold, false) AS hit,
+         EXISTS (SELECT 1 FROM audit_records p WHERE p.ticker = e.ticker AND p.ex_date = e.trade_date) AS recorded
+  FROM events e CROSS JOIN levels l)
+SELECT threshold, count(*) FILTER (WHERE hit)::BIGINT AS n_detected,
+       count(*) FILTER (WHERE hit AND NOT recorded)::BIGINT AS n_missing,
+       count(DISTINCT ticker) FILTER (WHERE hit AND NOT recorded)::BIGINT AS n_tickers
+FROM scored GROUP BY threshold
+"""
+
+VENDOR_COVERAGE_SQL = "WITH " + CLEAN_BARS_CTE + """,
+h AS (SELECT ticker, trade_date, count(CASE WHEN NOT isnan(hfq_close) THEN 1 END) AS n_val
+      FROM hfq_bars GROUP BY ticker, trade_date),
+q AS (SELECT ticker, trade_date, count(CASE WHEN NOT isnan(qfq_close) THEN 1 END) AS n_val
+      FROM qfq_bars GROUP BY ticker, trade_date),
+per_bar AS (
+  SELECT c.ticker, count(*) AS n_bars,
+         count(*) FILTER (WHERE h.ticker IS NULL) AS hfq_absent,
+         count(*) FILTER (WHERE h.ticker IS NOT NULL AND h.n_val = 0) AS hfq_blank,
+         count(*) FILTER (WHERE q.ticker IS NULL) AS qfq_absent,
+         count(*) FILTER (WHERE q.ticker IS NOT NULL AND q.n_val = 0) AS qfq_blank
+  FROM clean_bars c
+  LEFT JOIN h ON c.ticker = h.ticker AND c.trade_date = h.trade_date
+  LEFT JOIN q ON c.ticker = q.ticker AND c.trade_date = q.trade_date
+  GROUP BY c.ticker),
+h_extra AS (
+  SELECT h.ticker, count(*) AS n FROM h
+  WHERE NOT EXISTS (SELECT 1 FROM clean_bars c WHERE c.ticker = h.ticker AND c.trade_date = h.trade_date)
+  GROUP BY h.ticker),
+q_extra AS (
+  SELECT q.ticker, count(*) AS n FROM q
+  WHERE NOT EXISTS (SELECT 1 FROM clean_bars c WHERE c.ticker = q.ticker AND c.trade_date = q.trade_date)
+  GROUP BY q.ticker)
+SELECT p.ticker, p.n_bars::BIGINT AS n_bars, p.hfq_absent::BIGINT AS hfq_absent, p.hfq_blank::BIGINT AS hfq_blank,
+       coalesce(he.n, 0)::BIGINT AS hfq_extra, p.qfq_absent::BIGINT AS qfq_absent,
+       p.qfq_blank::BIGINT AS qfq_blank, coalesce(qe.n, 0)::BIGINT AS qfq_extra
+FROM per_bar p LEFT JOIN h_extra he ON p.ticker = he.ticker LEFT JOIN q_extra qe ON p.ticker = qe.ticker
+"""
+
+TICKER_COVERAGE_SQL = "WITH " + CLEAN_BARS_CTE + """,
+known AS (
+  SELECT ticker FROM price_bars UNION SELECT ticker FROM hfq_bars UNION SELECT ticker FROM qfq_bars
+  UNION SELECT ticker FROM fhps_stored UNION SELECT ticker FROM fhps_incoming UNION SELECT ticker FROM check_log
+  UNION SELECT trim(ticker) FROM watchlist)
+SELECT ticker,
+       ticker IN (SELECT ticker FROM price_bars) AS in_bars,
+       ticker IN (SELECT ticker FROM hfq_bars) AS in_hfq,
+       ticker IN (SELECT ticker FROM qfq_bars) AS in_qfq,
+       ticker IN (SELECT ticker FROM fhps_stored) AS in_stored,
+       ticker IN (SELECT ticker FROM fhps_incoming) AS in_incoming,
+       ticker IN (SELECT ticker FROM check_log) AS in_log,
+       ticker IN (SELECT trim(ticker) FROM watchlist) AS in_watchlist,
+       ticker IN (SELECT ticker FROM price_bars) AND ticker NOT IN (SELECT ticker FROM clean_bars) AS rejected
+FROM known
+"""
+
+AUDIT_WATCHLIST_SQL = "SELECT * FROM (" + AUDIT_ACTIONS_SQL + ") WHERE ticker IN (SELECT trim(ticker) FROM watchlist)"

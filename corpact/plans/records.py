@@ -120,3 +120,9 @@ SELECT i.ticker, i.seq, i.ex_date, i.record_date,
 FROM fhps_incoming i JOIN ranges r ON i.ticker = r.ticker
 WHERE i.ex_date > r.last_date
 """
+
+INVALID_ACTION_DATES_SQL = "WITH " + PARSED_RECORDS_CTE + """
+SELECT s.ticker, s.seq, s.ex_date AS ex_date_text
+FROM fhps_stored s JOIN parsed_records p ON s.ticker = p.ticker AND s.seq = p.seq
+WHERE p.date_status = 'invalid'
+"""

@@ -9,7 +9,10 @@ from corpact.operators import adjust as adjust_ops
 from corpact.operators import audit as audit_ops
 from corpact.operators import refresh as ops
 from corpact.operators.records import parse_action_records
-from corpact.plans.records import PARSED_RECORDS_CTE
+from corpact.plans.adjust import ADJUSTED_BODY
+from corpact.plans.audit import AUDIT_BODY
+from corpact.plans.bars import CLEAN_BARS_CTE
+from corpact.plans.records import PARSED_RECORDS_CTE, RANGES_CTE
 from corpact.sources.schemas import STORE_COLUMNS
 from corpact.sources.tables import Tables
 
@@ -71,7 +74,7 @@ def refreshed_records_only(store: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the tests.
-REFRESH_CTE = "WITH " + PARSED_RECORDS_CTE + """,
+REFRESH_BODY = """,
 incoming AS (
   SELECT ticker, seq, ex_date,
          CASE WHEN isnan(cash_per_10) THEN NULL ELSE cash_per_10 END AS cash_per_10,
@@ -104,6 +107,7 @@ refreshed AS (
          cash_per_10, bonus_per_10, report_period, plan_text, progress, record_date, fetched_at
   FROM merged)
 """
+REFRESH_CTE = "WITH " + PARSED_RECORDS_CTE + REFRESH_BODY
 
 REFRESH_ACTIONS_SQL = REFRESH_CTE + "SELECT * FROM refreshed"
 
@@ -163,3 +167,29 @@ SELECT * FROM (
   FROM new n LEFT JOIN old o ON n.ticker = o.ticker AND n.ex_date = o.ex_date)
 WHERE change IS NOT NULL
 """
+
+REFRESHED_RECORDS_CTE = """,
+adjust_records AS (SELECT ticker, seq, ex_date, cash_per_10, bonus_per_10 FROM refreshed WHERE ex_date IS NOT NULL),
+audit_records AS (SELECT * FROM adjust_records)
+"""
+
+REFRESH_AND_ADJUST_SQL = (
+    "WITH " + CLEAN_BARS_CTE + "," + PARSED_RECORDS_CTE + "," + RANGES_CTE + REFRESH_BODY + REFRESHED_RECORDS_CTE
+    + ADJUSTED_BODY
+    + """
+SELECT ticker, trade_date, open, high, low, close, volume, amount, reported_pct, prev_close, actual_pct, adj_factor
+FROM adjusted
+"""
+)
+
+REFRESH_AND_AUDIT_SQL = (
+    "WITH " + CLEAN_BARS_CTE + "," + PARSED_RECORDS_CTE + REFRESH_BODY + REFRESHED_RECORDS_CTE + AUDIT_BODY
+    + "SELECT * FROM audit_rows"
+)
+
+EXPORT_ACTION_STORE_SQL = REFRESH_CTE + """
+SELECT r.*,
+       coalesce(CASE WHEN s.both_sides THEN strftime(r.ex_date, '%Y/%m/%d') ELSE strftime(r.ex_date, '%Y-%m-%d') END, '')
+         AS ex_date_text
+FROM refreshed r JOIN sides s ON r.ticker = s.ticker
+"""

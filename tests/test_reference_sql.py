@@ -55,6 +55,22 @@ MORE = [
     (refresh.one_sided_tickers, refresh.ONE_SIDED_TICKERS_SQL, ["ticker"], 0),
     (refresh.record_value_conflicts, refresh.RECORD_VALUE_CONFLICTS_SQL, ["ticker", "ex_date", "field"], 0),
     (refresh.refresh_changes, refresh.REFRESH_CHANGES_SQL, ["ticker", "ex_date"], 0),
+    (refresh.adjust_with_refreshed, refresh.REFRESH_AND_ADJUST_SQL, ["ticker", "trade_date"], 0),
+    (refresh.audit_with_refreshed, refresh.REFRESH_AND_AUDIT_SQL, ["ticker"], 0),
+    (audit.vendor_return_gaps, audit.VENDOR_RETURN_GAPS_SQL, ["ticker", "trade_date"], 0),
+    (audit.unconfirmed_actions, audit.UNCONFIRMED_ACTIONS_SQL, ["ticker", "seq"], 0),
+    (audit.action_ratio_check, audit.ACTION_RATIO_CHECK_SQL, ["ticker", "trade_date"], 0),
+    (audit.audit_summary, audit.AUDIT_SUMMARY_SQL, ["ticker"], 0),
+    (audit.audit_threshold_sweep, audit.AUDIT_THRESHOLD_SWEEP_SQL, ["threshold"], 0),
+    (audit.vendor_coverage, audit.VENDOR_COVERAGE_SQL, ["ticker"], 0),
+    (audit.ticker_coverage, audit.TICKER_COVERAGE_SQL, ["ticker"], 0),
+    (audit.audit_requested, audit.AUDIT_WATCHLIST_SQL, ["ticker"], 0),
+    (adjust.qfq_prices_asof, adjust.QFQ_PRICES_ASOF_SQL, ["ticker", "trade_date"], 1e-9),
+    (adjust.adjusted_series_consistency, adjust.ADJUSTED_SERIES_CONSISTENCY_SQL, ["ticker"], 0),
+    (adjust.adjust_requested, adjust.ADJUST_WATCHLIST_SQL, ["ticker", "trade_date"], 0),
+    (bars.quarantined_bars, bars.QUARANTINED_BARS_SQL, [
+        "ticker", "trade_date", "open", "high", "low", "close", "volume", "amount", "reported_pct"], 0),
+    (records.invalid_action_dates, records.INVALID_ACTION_DATES_SQL, ["ticker", "seq"], 0),
 ]
 
 
