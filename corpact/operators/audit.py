@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from corpact.functions.columns import compact_date, pct_change, strip_number_suffix
 from corpact.operators import timeline as tl
 from corpact.operators.adjust import adjusted_frame
-from corpact.operators.bars import clean_price_bars
+from corpact.operators.bars import clean_tickers
 from corpact.sources.schemas import LOG_COLUMNS
 
 DEFAULT_THRESHOLD = 0.003
@@ -102,7 +102,7 @@ def auditable_tickers(raw_bars: DataFrame, hfq: DataFrame, qfq: DataFrame) -> Da
     Each side is reduced to its distinct tickers first (partial aggregation),
     so the semi joins only see one small row per ticker.
     """
-    clean = clean_price_bars(raw_bars).select("ticker").distinct()
+    clean = clean_tickers(raw_bars)
     return clean.join(hfq.select("ticker").distinct(), "ticker", "left_semi").join(
         qfq.select("ticker").distinct(), "ticker", "left_semi"
     )
@@ -337,7 +337,7 @@ def ticker_coverage(
         "in_incoming": incoming.select("ticker"),
         "in_log": check_log.select("ticker"),
         "in_watchlist": watchlist.select(F.trim("ticker").alias("ticker")),
-        "clean": clean_price_bars(raw_bars).select("ticker"),
+        "clean": clean_tickers(raw_bars),
     }
     stacked = None
     for name, df in sources.items():

@@ -43,6 +43,17 @@ def quarantined_bars(raw: DataFrame) -> DataFrame:
     )
 
 
+def rejected_tickers(raw: DataFrame) -> DataFrame:
+    """Tickers with two different bars on one day, from aggregates only (no per-ticker sort)."""
+    versions = tl.bar_versions(raw).groupBy("ticker", "trade_date").agg(F.count(F.lit(1)).alias("n_versions"))
+    return versions.where(F.col("n_versions") > 1).select("ticker").distinct()
+
+
+def clean_tickers(raw: DataFrame) -> DataFrame:
+    """Tickers that have clean bars: tickers with raw bars minus the rejected ones."""
+    return raw.select("ticker").distinct().join(rejected_tickers(raw), "ticker", "left_anti")
+
+
 def bar_key_violations(raw: DataFrame) -> DataFrame:
     """Every (ticker, trade_date) held by more than one raw row.
 

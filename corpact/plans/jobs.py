@@ -108,7 +108,7 @@ def run_adjust(
     adjusted = adjust_ops.adjust_prices(raw_bars, records)
     path = f"{out_root}/adjusted"
     write_adjusted_table(adjusted, path)
-    processed = bar_ops.clean_price_bars(raw_bars).select("ticker").distinct()
+    processed = bar_ops.clean_tickers(raw_bars)
     return read_adjusted_table(spark, path).join(processed, "ticker", "left_semi")
 
 

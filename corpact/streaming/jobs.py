@@ -68,10 +68,10 @@ def _source(spark: SparkSession, folder: str, schema: T.StructType, max_files: i
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(folder)
 
 
-def _merge_versions(old: DataFrame, raw: DataFrame) -> DataFrame:
+def _merge_versions(old: DataFrame, raw: DataFrame, buckets: int) -> DataFrame:
     """Distinct bar versions of ``old`` state and new raw rows; min/max keep it idempotent."""
     new = tl.bar_versions(raw).drop("n_rows")
-    both = old.unionByName(with_bucket(new, BUCKETS))
+    both = old.unionByName(with_bucket(new, buckets))
     return both.groupBy(*BAR_COLUMNS, "bucket").agg(
         F.min("first_ingested").alias("first_ingested"), F.max("last_ingested").alias("last_ingested")
     )
@@ -87,27 +87,32 @@ def stream_bars(
     root: str,
     records: DataFrame | None = None,
     max_files: int = 1,
+    buckets: int = BUCKETS,
 ) -> BucketStore:
-    """Maintain clean (and, with parsed ``records``, adjusted) bars from a landing folder."""
-    store = BucketStore(spark, f"{root}/state", BUCKETS)
+    """Maintain clean (and, with parsed ``records``, adjusted) bars from a landing folder.
+
+    ``buckets`` sets how finely state is split: a micro-batch rewrites the
+    buckets of the tickers it carries, so more buckets mean smaller rewrites.
+    """
+    store = BucketStore(spark, f"{root}/state", buckets)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = with_bucket(batch.select("ticker").distinct(), BUCKETS).select("bucket").distinct()
+        touched = with_bucket(batch.select("ticker").distinct(), buckets).select("bucket").distinct()
         if touched.isEmpty():
             return
         staged = store.stage(f"b{batch_id}")
         old = store.read("versions", VERSIONS).join(touched, "bucket", "left_semi")
-        versions = staged.write("versions", _merge_versions(old, batch))
+        versions = staged.write("versions", _merge_versions(old, batch, buckets))
         riders = None
         if records is not None:
-            riders = with_bucket(records, BUCKETS).join(touched, "bucket", "left_semi").drop("bucket")
+            riders = with_bucket(records, buckets).join(touched, "bucket", "left_semi").drop("bucket")
         day = tl.day_view(versions.select(*BAR_COLUMNS), riders)
-        staged.write("clean", with_bucket(bar_ops.clean_from_day_view(day), BUCKETS))
+        staged.write("clean", with_bucket(bar_ops.clean_from_day_view(day), buckets))
         quarantined = day.where(tl.is_bar() & (F.col("n_versions") > 1)).withColumn("trade_date", F.col("d"))
-        staged.write("quarantine", with_bucket(quarantined.select(*BAR_COLUMNS, "n_versions"), BUCKETS))
+        staged.write("quarantine", with_bucket(quarantined.select(*BAR_COLUMNS, "n_versions"), buckets))
         if records is not None:
             adjusted = adjust_ops.adjusted_frame(tl.bars_only(tl.sequenced(day))).select(*ADJUSTED_COLUMNS)
-            staged.write("adjusted", with_bucket(adjusted, BUCKETS))
+            staged.write("adjusted", with_bucket(adjusted, buckets))
         staged.commit(touched)
 
     _run(_source(spark, landing, PRICE_BARS, max_files), process, f"{root}/checkpoint")
@@ -135,27 +140,28 @@ def stream_audit(
     records: DataFrame,
     root: str,
     max_files: int = 1,
+    buckets: int = BUCKETS,
 ) -> BucketStore:
     """Maintain audit rows of every auditable ticker while the three series land."""
-    store = BucketStore(spark, f"{root}/state", BUCKETS)
+    store = BucketStore(spark, f"{root}/state", buckets)
     bars = _source(spark, bars_landing, PRICE_BARS, max_files).withColumn("kind", F.lit(tl.BAR))
     hfq = _source(spark, hfq_landing, HFQ_BARS, max_files).withColumn("kind", F.lit(tl.HFQ))
     qfq = _source(spark, qfq_landing, QFQ_BARS, max_files).withColumn("kind", F.lit(tl.QFQ))
     stream = bars.unionByName(hfq, allowMissingColumns=True).unionByName(qfq, allowMissingColumns=True)
-    records = with_bucket(records, BUCKETS)
+    records = with_bucket(records, buckets)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = with_bucket(batch.select("ticker").distinct(), BUCKETS).select("bucket").distinct()
+        touched = with_bucket(batch.select("ticker").distinct(), buckets).select("bucket").distinct()
         if touched.isEmpty():
             return
         staged = store.stage(f"b{batch_id}")
         old = store.read("versions", VERSIONS).join(touched, "bucket", "left_semi")
         new_bars = batch.where(F.col("kind") == tl.BAR).select(*PRICE_BARS.fieldNames())
-        versions = staged.write("versions", _merge_versions(old, new_bars))
+        versions = staged.write("versions", _merge_versions(old, new_bars, buckets))
         series = {}
         for name, schema, kind in (("hfq_close", HFQ_BARS, tl.HFQ), ("qfq_close", QFQ_BARS, tl.QFQ)):
             kept = store.read(name, schema).join(touched, "bucket", "left_semi")
-            new = with_bucket(batch.where(F.col("kind") == kind).select(*schema.fieldNames()), BUCKETS)
+            new = with_bucket(batch.where(F.col("kind") == kind).select(*schema.fieldNames()), buckets)
             series[name] = staged.write(name, kept.unionByName(new).distinct())
         seq = audit_ops.audit_timeline(
             _as_raw(versions),
@@ -163,7 +169,7 @@ def stream_audit(
             series["hfq_close"].drop("bucket"),
             series["qfq_close"].drop("bucket"),
         )
-        staged.write("audit_rows", with_bucket(audit_ops.audit_rows(audit_ops.flagged_bars(seq)), BUCKETS))
+        staged.write("audit_rows", with_bucket(audit_ops.audit_rows(audit_ops.flagged_bars(seq)), buckets))
         staged.commit(touched)
 
     _run(stream, process, f"{root}/checkpoint")
@@ -183,27 +189,28 @@ def stream_refresh(
     incoming_landing: str,
     root: str,
     max_files: int = 1,
+    buckets: int = BUCKETS,
 ) -> BucketStore:
     """Maintain the record store as snapshot rows land; ``stored`` is the starting store."""
-    store = BucketStore(spark, f"{root}/state", BUCKETS)
-    parsed = with_bucket(parse_action_records(stored), BUCKETS)
+    store = BucketStore(spark, f"{root}/state", buckets)
+    parsed = with_bucket(parse_action_records(stored), buckets)
     no_rows = spark.createDataFrame([], FHPS_INCOMING)
     if store.manifest.current() is None:
         staged = store.stage("initial")
         start = refresh_ops.refresh_actions(parsed.drop("bucket"), no_rows).select(*STORE_COLUMNS)
-        staged.write("store", with_bucket(start, BUCKETS))
+        staged.write("store", with_bucket(start, buckets))
         staged.commit(parsed.select("bucket"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = with_bucket(batch.select("ticker").distinct(), BUCKETS).select("bucket").distinct()
+        touched = with_bucket(batch.select("ticker").distinct(), buckets).select("bucket").distinct()
         if touched.isEmpty():
             return
         staged = store.stage(f"b{batch_id}")
         kept = store.read("incoming", FHPS_INCOMING).join(touched, "bucket", "left_semi")
-        received = staged.write("incoming", kept.unionByName(with_bucket(batch, BUCKETS)).distinct())
+        received = staged.write("incoming", kept.unionByName(with_bucket(batch, buckets)).distinct())
         base = parsed.join(touched, "bucket", "left_semi").drop("bucket")
         merged = refresh_ops.refresh_actions(base, received.drop("bucket")).select(*STORE_COLUMNS)
-        staged.write("store", with_bucket(merged, BUCKETS))
+        staged.write("store", with_bucket(merged, buckets))
         staged.commit(touched)
 
     _run(_source(spark, incoming_landing, FHPS_INCOMING, max_files), process, f"{root}/checkpoint")
