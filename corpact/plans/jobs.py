@@ -28,7 +28,7 @@ from corpact.operators import records as record_ops
 from corpact.operators import refresh as refresh_ops
 from corpact.session import work_folder
 from corpact.sources import text_files
-from corpact.sources.schemas import ADJUSTED_COLUMNS, LOG_COLUMNS, STORE, STORE_COLUMNS
+from corpact.sources.schemas import ADJUSTED_COLUMNS, BAR_VALUES, LOG_COLUMNS, STORE, STORE_COLUMNS
 from corpact.sources.storage import VersionedTable
 from corpact.sources.tables import Tables
 
@@ -334,3 +334,72 @@ def refresh_and_audit(spark: SparkSession, folder: str) -> DataFrame:
     seq = audit_ops.audit_timeline(t.price_bars, records, t.hfq_bars, t.qfq_bars)
     rows = audit_ops.audit_rows(audit_ops.flagged_bars(seq))
     return run_audit(spark, rows, audit_ops.load_audit_log(t.optional("check_log")), f"{root}/log")
+
+
+# --- the core jobs, as run in production ------------------------------------
+
+
+def clean_price_bars_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the raw bars and land them: the clean table plus the quarantine.
+
+    The clean table is partitioned by ticker and replaced ticker by ticker;
+    conflicting bars of rejected tickers go to a committed quarantine version.
+    Returns the clean bars as written.
+    """
+    t = Tables(spark, folder)
+    root = job_root(spark, "clean_price_bars", folder)
+    quarantine = VersionedTable(spark, f"{root}/quarantine")
+    version = quarantine.new_version()
+    bar_ops.quarantined_bars(t.price_bars).write.parquet(version)
+    quarantine.commit(version)
+    clean = bar_ops.clean_price_bars(t.price_bars)
+    (
+        clean.repartition("ticker")
+        .sortWithinPartitions("ticker", "trade_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ticker")
+        .parquet(f"{root}/clean")
+    )
+    schema = T.StructType([*[f for f in ADJUSTED_SCHEMA.fields if f.name in BAR_VALUES or f.name == "trade_date"],
+                           T.StructField("ticker", T.StringType())])
+    back = spark.read.schema(schema).parquet(f"{root}/clean")
+    return back.join(bar_ops.clean_tickers(t.price_bars), "ticker", "left_semi").select("ticker", "trade_date", *BAR_VALUES)
+
+
+def adjust_prices_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjust every ticker and write the table partitioned by ticker, with the quarantine."""
+    t = Tables(spark, folder)
+    records = record_ops.parse_action_records(t.fhps_stored)
+    return run_adjust(spark, t.price_bars, records, job_root(spark, "adjust_prices", folder), t.fhps_stored)
+
+
+def audit_actions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit every auditable ticker, upsert into the previous log and commit it; returns this run's rows."""
+    t = Tables(spark, folder)
+    seq = audit_ops.audit_timeline(
+        t.price_bars, record_ops.parse_action_records(t.fhps_stored), t.hfq_bars, t.qfq_bars
+    )
+    rows = audit_ops.audit_rows(audit_ops.flagged_bars(seq))
+    previous = audit_ops.load_audit_log(t.optional("check_log"))
+    return run_audit(spark, rows, previous, job_root(spark, "audit_actions", folder))
+
+
+def refresh_actions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the snapshot, commit the store with the run's status, export it; returns the store."""
+    t = Tables(spark, folder)
+    path = run_refresh(
+        spark, t.fhps_stored, t.fhps_incoming, job_root(spark, "refresh_actions", folder), t.watchlist,
+        t.fetch_failures,
+    )
+    store = read_store(spark, path)
+    text = F.coalesce(
+        F.when(F.col("merged"), F.date_format("ex_date", "yyyy/MM/dd")).otherwise(
+            F.date_format("ex_date", "yyyy-MM-dd")
+        ),
+        F.lit(""),
+    )
+    values = [c for c in STORE_COLUMNS if c not in ("ticker", "ex_date")]
+    version = path.rsplit("/", 1)[0]
+    text_files.write_per_ticker(store.select("ticker", *values, text.alias("ex_date_text")), f"{version}/files", ["seq"])
+    return store.select(*STORE_COLUMNS)
