@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from corpact.functions.columns import ex_price_fold, pct_change
 from corpact.operators import timeline as tl
-from corpact.sources.schemas import ADJUSTED_COLUMNS, BAR_VALUES
+from corpact.sources.schemas import ADJUSTED_COLUMNS
+
 
 def _running() -> Window:
     return tl.slot_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -59,13 +60,6 @@ def adjust_prices(raw_bars: DataFrame, records: DataFrame) -> DataFrame:
     return adjusted_bars(raw_bars, records).select(*ADJUSTED_COLUMNS)
 
 
-def adjust_clean(clean: DataFrame, records: DataFrame) -> DataFrame:
-    """Like :func:`adjust_prices` for bars already validated (one row per ticker and day)."""
-    versions = clean.select("ticker", "trade_date", *BAR_VALUES)
-    day = tl.day_view(versions, records)
-    return adjusted_frame(tl.bars_only(tl.sequenced(day))).select(*ADJUSTED_COLUMNS)
-
-
 def snap_to_trading_day(raw_bars: DataFrame, records: DataFrame) -> DataFrame:
     """In-range records with the first trading day on or after their ex-date."""
     day = tl.day_view(tl.bar_versions(raw_bars), records)

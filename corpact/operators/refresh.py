@@ -39,7 +39,7 @@ def _store_shape(df: DataFrame, side: int) -> DataFrame:
         if c in ("cash_per_10", "bonus_per_10"):
             cols.append(nan_to_null(c).alias(c))
         elif c in df.columns:
-            cols.append(F.col(c).cast(_TYPES.get(c, "string") if c in _TYPES else df.schema[c].dataType).alias(c))
+            cols.append(F.col(c).cast(_TYPES[c]).alias(c) if c in _TYPES else F.col(c))
         else:
             cols.append(F.lit(None).cast(_TYPES[c]).alias(c))
     return df.select(*cols, F.lit(side).alias("side"))

@@ -157,14 +157,6 @@ def export_adjusted_bars(spark: SparkSession, folder: str) -> DataFrame:
 # --- audit log ---------------------------------------------------------------
 
 
-def current_log(spark: SparkSession, log_root: str, check_log: DataFrame) -> DataFrame:
-    """The last committed log under ``log_root``, else the given previous log, as text."""
-    version = VersionedTable(spark, log_root).current()
-    if version is None:
-        return audit_ops.load_audit_log(check_log)
-    return spark.read.parquet(version).select(*LOG_COLUMNS)
-
-
 def run_audit(
     spark: SparkSession,
     rows: DataFrame,

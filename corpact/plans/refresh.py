@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corpact.operators import adjust as adjust_ops
 from corpact.operators import audit as audit_ops
@@ -66,13 +65,6 @@ def audit_with_refreshed(spark: SparkSession, folder: str) -> DataFrame:
     return audit_ops.audit_rows(audit_ops.flagged_bars(seq))
 
 
-def refreshed_records_only(store: DataFrame) -> DataFrame:
-    """Records of a refreshed store in the shape the adjustment reads."""
-    return store.where(F.col("ex_date").isNotNull()).select(
-        "ticker", "seq", "ex_date", "cash_per_10", "bonus_per_10"
-    )
-
-
 # Reference SQL (DuckDB dialect) for the tests.
 REFRESH_BODY = """,
 incoming AS (
