@@ -74,20 +74,34 @@ def read_adjusted_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ADJUSTED_SCHEMA).parquet(path).select(*ADJUSTED_COLUMNS)
 
 
-def write_quarantine(spark: SparkSession, root: str, raw_bars: DataFrame, stored: DataFrame) -> None:
-    """Record what validation held back: conflicting bars and records with invalid ex-dates.
+def write_bar_quarantine(spark: SparkSession, root: str, raw_bars: DataFrame) -> DataFrame:
+    """Commit the raw rows of every conflicting (ticker, day) as a quarantine version; return it.
 
-    Conflicts come from an aggregate over distinct bar versions (no per-ticker
-    sort), so this costs one extra scan and a small shuffle.
+    Conflicts come from aggregates over distinct bar versions (map-side
+    combined, no per-ticker sort); the written quarantine is small and is
+    reused to tell which tickers a run processed.
     """
-    versions = bar_ops.bar_key_violations(raw_bars).where("conflicting")
-    conflicting = raw_bars.join(versions.select("ticker", "trade_date"), ["ticker", "trade_date"], "left_semi")
+    days = bar_ops.bar_key_violations(raw_bars).where("conflicting").select("ticker", "trade_date")
+    conflicting = raw_bars.join(days, ["ticker", "trade_date"], "left_semi")
+    table = VersionedTable(spark, f"{root}/quarantine/bars")
+    version = table.new_version()
+    conflicting.write.parquet(version)
+    table.commit(version)
+    return spark.read.parquet(version)
+
+
+def write_record_quarantine(spark: SparkSession, root: str, stored: DataFrame) -> None:
+    """Commit the stored records whose ex-date text is not a date."""
     invalid = record_ops.invalid_dates(record_ops.parse_action_records(stored), stored)
-    for name, df in (("bars", conflicting), ("records", invalid)):
-        table = VersionedTable(spark, f"{root}/quarantine/{name}")
-        version = table.new_version()
-        df.write.parquet(version)
-        table.commit(version)
+    table = VersionedTable(spark, f"{root}/quarantine/records")
+    version = table.new_version()
+    invalid.write.parquet(version)
+    table.commit(version)
+
+
+def processed_tickers(raw_bars: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Tickers with raw bars and no conflicting day: the ones a run writes."""
+    return raw_bars.select("ticker").distinct().join(quarantine.select("ticker").distinct(), "ticker", "left_anti")
 
 
 def run_adjust(
@@ -97,19 +111,19 @@ def run_adjust(
     out_root: str,
     stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Validate, adjust and write; returns the written rows of the processed tickers.
+    """Validate, quarantine, adjust and write; returns the written rows of the processed tickers.
 
     ``records`` are parsed records; ``stored`` (raw store rows), when given,
     is checked for invalid ex-dates, which go to the quarantine next to the
     conflicting bars.
     """
+    quarantine = write_bar_quarantine(spark, out_root, raw_bars)
     if stored is not None:
-        write_quarantine(spark, out_root, raw_bars, stored)
+        write_record_quarantine(spark, out_root, stored)
     adjusted = adjust_ops.adjust_prices(raw_bars, records)
     path = f"{out_root}/adjusted"
     write_adjusted_table(adjusted, path)
-    processed = bar_ops.clean_tickers(raw_bars)
-    return read_adjusted_table(spark, path).join(processed, "ticker", "left_semi")
+    return read_adjusted_table(spark, path).join(processed_tickers(raw_bars, quarantine), "ticker", "left_semi")
 
 
 def adjust_requested(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,15 +349,12 @@ def clean_price_bars_job(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the raw bars and land them: the clean table plus the quarantine.
 
     The clean table is partitioned by ticker and replaced ticker by ticker;
-    conflicting bars of rejected tickers go to a committed quarantine version.
+    the raw rows of conflicting days go to a committed quarantine version.
     Returns the clean bars as written.
     """
     t = Tables(spark, folder)
     root = job_root(spark, "clean_price_bars", folder)
-    quarantine = VersionedTable(spark, f"{root}/quarantine")
-    version = quarantine.new_version()
-    bar_ops.quarantined_bars(t.price_bars).write.parquet(version)
-    quarantine.commit(version)
+    quarantine = write_bar_quarantine(spark, root, t.price_bars)
     clean = bar_ops.clean_price_bars(t.price_bars)
     (
         clean.repartition("ticker")
@@ -356,7 +367,8 @@ def clean_price_bars_job(spark: SparkSession, folder: str) -> DataFrame:
     schema = T.StructType([*[f for f in ADJUSTED_SCHEMA.fields if f.name in BAR_VALUES or f.name == "trade_date"],
                            T.StructField("ticker", T.StringType())])
     back = spark.read.schema(schema).parquet(f"{root}/clean")
-    return back.join(bar_ops.clean_tickers(t.price_bars), "ticker", "left_semi").select("ticker", "trade_date", *BAR_VALUES)
+    processed = processed_tickers(t.price_bars, quarantine)
+    return back.join(processed, "ticker", "left_semi").select("ticker", "trade_date", *BAR_VALUES)
 
 
 def adjust_prices_job(spark: SparkSession, folder: str) -> DataFrame:
