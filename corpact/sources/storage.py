@@ -65,8 +65,10 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
         return False
     try:
         out = fs.create(hpath, False)
-    except Exception:
-        return False
+    except Exception as error:
+        if "FileAlreadyExistsException" in str(error) or fs.exists(hpath):
+            return False
+        raise
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
