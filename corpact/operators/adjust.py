@@ -214,27 +214,27 @@ def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
 
-def return_quantiles_approx(raw_bars: DataFrame, records: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate quantiles of real daily returns across tickers, per trading day.
+def return_quantiles(rows: DataFrame, key: str, levels: tuple[float, ...], accuracy: int = 10000) -> DataFrame:
+    """Per ``key``: the exact count of non-NULL ``actual_pct`` and its approximate quantiles.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so the aggregate
-    combines map-side and never gathers a day's values in one task; its rank
-    error is at most ``n / accuracy``.
+    combines map-side and never gathers a group's values in one task; every
+    returned quantile is one of the values, with rank error at most
+    ``n / accuracy``.  Columns are named ``p01``, ``p50``, ... after the levels.
     """
-    rows = adjusted_bars(raw_bars, records).where(F.col("actual_pct").isNotNull())
-    per_day = rows.groupBy("trade_date").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("actual_pct", list(DAY_QUANTILES), accuracy).alias("q")
+    valid = rows.where(F.col("actual_pct").isNotNull())
+    grouped = valid.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("actual_pct", list(levels), accuracy).alias("q")
     )
-    cols = [F.col("q")[i].alias(f"p{int(round(q * 100)):02d}") for i, q in enumerate(DAY_QUANTILES)]
-    return per_day.select("trade_date", "n", *cols)
+    cols = [F.col("q")[i].alias(f"p{int(round(q * 100)):02d}") for i, q in enumerate(levels)]
+    return grouped.select(key, "n", *cols)
+
+
+def return_quantiles_approx(raw_bars: DataFrame, records: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate quantiles of real daily returns across tickers, per trading day."""
+    return return_quantiles(adjusted_bars(raw_bars, records), "trade_date", DAY_QUANTILES, accuracy)
 
 
 def ticker_return_quantiles_approx(raw_bars: DataFrame, records: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 1%, 50% and 99% quantiles of each ticker's real daily returns."""
-    rows = adjusted_bars(raw_bars, records).where(F.col("actual_pct").isNotNull())
-    per_ticker = rows.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("actual_pct", list(TICKER_QUANTILES), accuracy).alias("q"),
-    )
-    cols = [F.col("q")[i].alias(f"p{int(round(q * 100)):02d}") for i, q in enumerate(TICKER_QUANTILES)]
-    return per_ticker.select("ticker", "n", *cols)
+    return return_quantiles(adjusted_bars(raw_bars, records), "ticker", TICKER_QUANTILES, accuracy)

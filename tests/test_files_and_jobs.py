@@ -128,3 +128,38 @@ def test_incremental_adjust_equals_full_and_skips_unchanged(spark, tables, scrat
     commits = len(os.listdir(f"{scratch}/manifest/_commits"))
     run_incremental_adjust(spark, tables.price_bars, recs, scratch, chunks=2)
     assert len(os.listdir(f"{scratch}/manifest/_commits")) == commits
+
+
+def test_export_writes_one_gbk_file_per_ticker_with_the_date_last(spark, tables):
+    import glob
+
+    back = jobs.export_adjusted_bars(spark, tables.folder)
+    root = jobs.job_root(spark, "export_adjusted_bars", tables.folder) + "/bars"
+    local = root.replace("file:", "")
+    folders = glob.glob(f"{local}/ticker=*")
+    assert len(folders) == back.select("ticker").distinct().count()
+    for folder in folders[:5]:
+        files = glob.glob(f"{folder}/*.csv")
+        assert len(files) == 1
+        lines = open(files[0], "rb").read().decode("gbk").splitlines()
+        assert lines[0].split(",")[-1] == "trade_date"
+        dates = [line.rsplit(",", 1)[-1] for line in lines[1:]]
+        assert dates == sorted(dates)
+
+
+def test_approximate_quantiles_on_ties_nulls_and_single_values(spark):
+    from corpact.operators.adjust import DAY_QUANTILES, return_quantiles
+
+    # Made-up returns: heavy ties, negatives, NULLs and a day with one value.
+    rows = [(dt.date(2024, 1, 2), float(v)) for v in [0] * 40 + [1] * 30 + [-2] * 20 + list(range(10))]
+    rows += [(dt.date(2024, 1, 3), None), (dt.date(2024, 1, 3), 7.5)]
+    df = spark.createDataFrame(rows, "trade_date date, actual_pct double")
+    levels = list(DAY_QUANTILES)
+    got = return_quantiles(df, "trade_date", DAY_QUANTILES)
+    for row in got.collect():
+        vals = sorted(v for d, v in rows if d == row.trade_date and v is not None)
+        n = len(vals)
+        assert row.n == n
+        for q, value in zip(levels, [row.p01, row.p05, row.p25, row.p50, row.p75, row.p95, row.p99]):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == value]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
