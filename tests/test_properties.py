@@ -127,3 +127,25 @@ def test_unrequested_tickers_do_not_change_a_tickers_rows(spark, tables):
     full = adjust.adjust_prices(tables.price_bars, recs).join(wanted, "ticker", "left_semi")
     assert narrowed.exceptAll(full).count() == 0 and full.exceptAll(narrowed).count() == 0
     assert narrowed.count() > 0
+
+
+PLAN_REPORTS = [
+    "corpact.plans.bars.clean_price_bars", "corpact.plans.bars.daily_returns", "corpact.plans.bars.blank_close_runs",
+    "corpact.plans.bars.bar_key_violations", "corpact.plans.records.ignored_records",
+    "corpact.plans.adjust.hfq_prices", "corpact.plans.adjust.qfq_prices", "corpact.plans.adjust.monthly_adjusted_returns",
+    "corpact.plans.adjust.return_quantiles_approx", "corpact.plans.adjust.adjusted_series_consistency",
+    "corpact.plans.audit.audit_summary", "corpact.plans.audit.vendor_coverage", "corpact.plans.audit.ticker_coverage",
+    "corpact.plans.audit.vendor_return_gaps", "corpact.plans.audit.audit_log_upsert",
+    "corpact.plans.refresh.refresh_actions", "corpact.plans.refresh.refresh_changes",
+    "corpact.plans.refresh.record_value_conflicts", "corpact.plans.refresh.adjust_with_refreshed",
+]
+
+
+@pytest.mark.parametrize("name", PLAN_REPORTS, ids=lambda n: n.rsplit(".", 1)[-1])
+def test_plans_stay_in_the_jvm_and_partitioned(spark, tables, name):
+    import importlib
+
+    module, fn = name.rsplit(".", 1)
+    plan = _plan(getattr(importlib.import_module(module), fn)(spark, tables.folder))
+    for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
+        assert banned not in plan, (banned, plan)
