@@ -178,10 +178,11 @@ def day_view(
         if name not in rows.columns:
             rows = rows.withColumn(name, _null(dtype))
 
-    # One exchange by ticker and one sort serve the day windows and all ticker
-    # windows after them; without it the day windows would shuffle by (ticker, d)
-    # first and the ticker windows shuffle again.
-    rows = rows.repartition("ticker").sortWithinPartitions("ticker", "d", "kind", "seq")
+    # One exchange by ticker serves the day windows and all ticker windows after
+    # them; without it the day windows would shuffle by (ticker, d) first and the
+    # ticker windows shuffle again.  Both kinds of window require the ordering
+    # (ticker, d, kind, seq), so a single sort serves them all.
+    rows = rows.repartition("ticker")
     day = rows.select(
         "*",
         F.sum(is_bar().cast("int")).over(_day()).alias("n_versions"),
