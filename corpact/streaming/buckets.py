@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpact.sources.storage import VersionedTable
+from corpact.sources.storage import VersionedTable, exists
 
 MANIFEST = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("batch", T.StringType())])
 
@@ -49,16 +49,30 @@ class BucketStore:
             return self.spark.createDataFrame([], MANIFEST)
         return self.spark.read.schema(MANIFEST).parquet(current)
 
-    def read(self, part: str, schema: T.StructType) -> DataFrame:
-        """Current rows of ``part`` across all buckets (with a ``bucket`` column)."""
+    def read(self, part: str, schema: T.StructType, touched: DataFrame | None = None) -> DataFrame:
+        """Current rows of ``part`` (with a ``bucket`` column), for ``touched`` buckets or all.
+
+        Only the folders the manifest names are opened: one per bucket, so the
+        cost of a read does not grow with the number of batches written
+        before.  The manifest has at most one row per bucket, so it is read on
+        the driver to build the list of folders.
+        """
         full = T.StructType(
             [*schema.fields, T.StructField("batch", T.StringType()), T.StructField("part", T.StringType()),
              T.StructField("bucket", T.IntegerType())]
         )
-        if self.manifest.current() is None:
+        entries = self._manifest()
+        if touched is not None:
+            entries = entries.join(touched.select("bucket").distinct(), "bucket", "left_semi")
+        paths = [
+            f"{self.root}/data/batch={row.batch}/part={part}/bucket={row.bucket}"
+            for row in entries.collect()
+        ]
+        paths = [p for p in paths if exists(self.spark, p)]
+        if not paths:
             return self.spark.createDataFrame([], full).drop("batch", "part")
-        rows = self.spark.read.schema(full).parquet(f"{self.root}/data").where(F.col("part") == part)
-        return rows.join(self._manifest(), ["bucket", "batch"], "left_semi").drop("batch", "part")
+        rows = self.spark.read.schema(full).option("basePath", f"{self.root}/data").parquet(*paths)
+        return rows.drop("batch", "part")
 
     def stage(self, label: str) -> StagedBatch:
         return StagedBatch(self, f"{label}-{uuid.uuid4().hex[:8]}")

@@ -101,7 +101,7 @@ def stream_bars(
         if touched.isEmpty():
             return
         staged = store.stage(f"b{batch_id}")
-        old = store.read("versions", VERSIONS).join(touched, "bucket", "left_semi")
+        old = store.read("versions", VERSIONS, touched)
         versions = staged.write("versions", _merge_versions(old, batch, buckets))
         riders = None
         if records is not None:
@@ -155,12 +155,12 @@ def stream_audit(
         if touched.isEmpty():
             return
         staged = store.stage(f"b{batch_id}")
-        old = store.read("versions", VERSIONS).join(touched, "bucket", "left_semi")
+        old = store.read("versions", VERSIONS, touched)
         new_bars = batch.where(F.col("kind") == tl.BAR).select(*PRICE_BARS.fieldNames())
         versions = staged.write("versions", _merge_versions(old, new_bars, buckets))
         series = {}
         for name, schema, kind in (("hfq_close", HFQ_BARS, tl.HFQ), ("qfq_close", QFQ_BARS, tl.QFQ)):
-            kept = store.read(name, schema).join(touched, "bucket", "left_semi")
+            kept = store.read(name, schema, touched)
             new = with_bucket(batch.where(F.col("kind") == kind).select(*schema.fieldNames()), buckets)
             series[name] = staged.write(name, kept.unionByName(new).distinct())
         seq = audit_ops.audit_timeline(
@@ -206,7 +206,7 @@ def stream_refresh(
         if touched.isEmpty():
             return
         staged = store.stage(f"b{batch_id}")
-        kept = store.read("incoming", FHPS_INCOMING).join(touched, "bucket", "left_semi")
+        kept = store.read("incoming", FHPS_INCOMING, touched)
         received = staged.write("incoming", kept.unionByName(with_bucket(batch, buckets)).distinct())
         base = parsed.join(touched, "bucket", "left_semi").drop("bucket")
         merged = refresh_ops.refresh_actions(base, received.drop("bucket")).select(*STORE_COLUMNS)
