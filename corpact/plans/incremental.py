@@ -31,7 +31,7 @@ from corpact.operators import timeline as tl
 from corpact.operators.records import parse_action_records
 from corpact.plans.jobs import ADJUSTED_SCHEMA, job_root
 from corpact.sources.schemas import ADJUSTED_COLUMNS, BAR_COLUMNS
-from corpact.sources.storage import VersionedTable
+from corpact.sources.storage import VersionedTable, exists
 from corpact.sources.tables import Tables
 
 MANIFEST_SCHEMA = T.StructType(
@@ -77,14 +77,23 @@ def _manifest(spark: SparkSession, table: VersionedTable) -> DataFrame:
 
 
 def read_incremental_table(spark: SparkSession, root: str) -> DataFrame:
-    """The committed adjusted table: rows of each ticker's current batch only."""
-    manifest = _manifest(spark, VersionedTable(spark, f"{root}/manifest"))
+    """The committed adjusted table: rows of each ticker's current batch only.
+
+    Only batch folders the manifest still references are opened (their
+    distinct names are few: each run adds at most one per chunk), so reads do
+    not slow down as superseded batches accumulate.
+    """
     schema = T.StructType([*ADJUSTED_SCHEMA.fields[:-1], T.StructField("batch", T.StringType()),
                            T.StructField("ticker", T.StringType())])
-    batches = f"{root}/batches"
-    if VersionedTable(spark, f"{root}/manifest").current() is None:
+    table = VersionedTable(spark, f"{root}/manifest")
+    if table.current() is None:
+        return spark.createDataFrame([], schema).select(*ADJUSTED_COLUMNS)
+    manifest = _manifest(spark, table)
+    live = [row.batch for row in manifest.select("batch").distinct().collect()]
+    paths = [f"{root}/batches/batch={b}" for b in live if exists(spark, f"{root}/batches/batch={b}")]
+    if not paths:
         return spark.createDataFrame([], schema).select(*ADJUSTED_COLUMNS)
-    rows = spark.read.schema(schema).parquet(batches)
+    rows = spark.read.schema(schema).option("basePath", f"{root}/batches").parquet(*paths)
     return rows.join(manifest.select("ticker", "batch"), ["ticker", "batch"], "left_semi").select(*ADJUSTED_COLUMNS)
 
 
