@@ -47,14 +47,6 @@ def _whole() -> Window:
     return ticker_order().rowsBetween(_UNBOUNDED, _END)
 
 
-def _running() -> Window:
-    return ticker_order().rowsBetween(_UNBOUNDED, Window.currentRow)
-
-
-def _before() -> Window:
-    return ticker_order().rowsBetween(_UNBOUNDED, -1)
-
-
 def _day() -> Window:
     return Window.partitionBy("ticker", "d").orderBy("kind", "seq").rowsBetween(_UNBOUNDED, _END)
 
@@ -183,21 +175,23 @@ def day_view(
     # ticker windows shuffle again.  Both kinds of window require the ordering
     # (ticker, d, kind, seq), so a single sort serves them all.
     rows = rows.repartition("ticker")
+    day_window, whole = _day(), _whole()
+    bar_row, record_row, k = is_bar(), is_record(), kind()
     day = rows.select(
         "*",
-        F.sum(is_bar().cast("int")).over(_day()).alias("n_versions"),
-        F.max(F.when(kind() == HFQ, F.col("hfq_close"))).over(_day()).alias("hfq_day"),
-        F.max(F.when(kind() == QFQ, F.col("qfq_close"))).over(_day()).alias("qfq_day"),
-        F.max(is_record()).over(_day()).alias("recorded"),
-        F.max(is_bar()).over(_day()).alias("bar_day"),
-        F.max(kind() == HFQ).over(_day()).alias("hfq_row"),
-        F.max(kind() == QFQ).over(_day()).alias("qfq_row"),
+        F.sum(bar_row.cast("int")).over(day_window).alias("n_versions"),
+        F.max(F.when(k == HFQ, F.col("hfq_close"))).over(day_window).alias("hfq_day"),
+        F.max(F.when(k == QFQ, F.col("qfq_close"))).over(day_window).alias("qfq_day"),
+        F.max(record_row).over(day_window).alias("recorded"),
+        F.max(bar_row).over(day_window).alias("bar_day"),
+        F.max(k == HFQ).over(day_window).alias("hfq_row"),
+        F.max(k == QFQ).over(day_window).alias("qfq_row"),
     )
     return day.select(
         "*",
-        F.max(F.col("n_versions") > 1).over(_whole()).alias("rejected"),
-        F.max(kind() == HFQ).over(_whole()).alias("has_hfq"),
-        F.max(kind() == QFQ).over(_whole()).alias("has_qfq"),
+        F.max(F.col("n_versions") > 1).over(whole).alias("rejected"),
+        F.max(k == HFQ).over(whole).alias("has_hfq"),
+        F.max(k == QFQ).over(whole).alias("has_qfq"),
     )
 
 
@@ -219,35 +213,41 @@ def sequenced(day: DataFrame) -> DataFrame:
       struct of that bar's :data:`BAR_FACTS`.
     """
     kept = day.where(~F.col("rejected") & (kind() <= BAR))
-    bar_close = F.when(is_bar(), F.col("close"))
+    order = ticker_order()
+    whole = order.rowsBetween(_UNBOUNDED, _END)
+    running = order.rowsBetween(_UNBOUNDED, Window.currentRow)
+    before = order.rowsBetween(_UNBOUNDED, -1)
+    slot = _slot()
+    bar_row, record_row = is_bar(), is_record()
+    bar_close = F.when(bar_row, F.col("close"))
     ordered = kept.select(
         "*",
-        F.sum(is_bar().cast("long")).over(_running()).alias("bar_no"),
-        F.min(F.when(is_bar(), F.col("d"))).over(_whole()).alias("first_date"),
-        F.max(F.when(is_bar(), F.col("d"))).over(_whole()).alias("last_date"),
-        F.last(F.when(is_bar(), F.struct(F.col("close").alias("c"))), ignorenulls=True)
-        .over(_before())
+        F.sum(bar_row.cast("long")).over(running).alias("bar_no"),
+        F.min(F.when(bar_row, F.col("d"))).over(whole).alias("first_date"),
+        F.max(F.when(bar_row, F.col("d"))).over(whole).alias("last_date"),
+        F.last(F.when(bar_row, F.struct(F.col("close").alias("c"))), ignorenulls=True)
+        .over(before)
         .alias("prev_bar"),
-        F.last(bar_close, ignorenulls=True).over(_running()).alias("close_l"),
-        F.last(bar_close, ignorenulls=True).over(_before()).alias("close_l_prev"),
-        F.last(F.when(is_bar(), F.col("hfq_day")), ignorenulls=True).over(_running()).alias("hfq_l"),
-        F.last(F.when(is_bar(), F.col("hfq_day")), ignorenulls=True).over(_before()).alias("hfq_l_prev"),
-        F.last(F.when(is_bar(), F.col("qfq_day")), ignorenulls=True).over(_running()).alias("qfq_l"),
-        F.last(F.when(is_bar(), F.col("qfq_day")), ignorenulls=True).over(_before()).alias("qfq_l_prev"),
+        F.last(bar_close, ignorenulls=True).over(running).alias("close_l"),
+        F.last(bar_close, ignorenulls=True).over(before).alias("close_l_prev"),
+        F.last(F.when(bar_row, F.col("hfq_day")), ignorenulls=True).over(running).alias("hfq_l"),
+        F.last(F.when(bar_row, F.col("hfq_day")), ignorenulls=True).over(before).alias("hfq_l_prev"),
+        F.last(F.when(bar_row, F.col("qfq_day")), ignorenulls=True).over(running).alias("qfq_l"),
+        F.last(F.when(bar_row, F.col("qfq_day")), ignorenulls=True).over(before).alias("qfq_l_prev"),
     )
-    in_range = is_record() & F.col("d").between(F.col("first_date"), F.col("last_date"))
-    slotted = ordered.where(is_bar() | in_range).select(
+    in_range = record_row & F.col("d").between(F.col("first_date"), F.col("last_date"))
+    slotted = ordered.where(bar_row | in_range).select(
         "*",
-        (F.col("bar_no") + F.when(is_record(), 1).otherwise(0)).alias("bar_slot"),
+        (F.col("bar_no") + F.when(record_row, 1).otherwise(0)).alias("bar_slot"),
         F.col("prev_bar.c").alias("raw_prev_close"),
     )
     record = F.struct("seq", "cash_per_10", "bonus_per_10")
     bar = F.struct(*BAR_FACTS)
     return slotted.select(
         "*",
-        F.array_sort(F.collect_list(F.when(is_record(), record)).over(_slot())).alias("records"),
-        F.max(F.when(is_bar(), F.col("d"))).over(_slot()).alias("bar_date"),
-        F.max(F.when(is_bar(), bar)).over(_slot()).alias("bar"),
+        F.array_sort(F.collect_list(F.when(record_row, record)).over(slot)).alias("records"),
+        F.max(F.when(bar_row, F.col("d"))).over(slot).alias("bar_date"),
+        F.max(F.when(bar_row, bar)).over(slot).alias("bar"),
     )
 
 
