@@ -149,3 +149,31 @@ def test_plans_stay_in_the_jvm_and_partitioned(spark, tables, name):
     plan = _plan(getattr(importlib.import_module(module), fn)(spark, tables.folder))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
         assert banned not in plan, (banned, plan)
+
+
+def test_auditing_our_own_series_finds_exactly_the_hidden_record(spark, tables):
+    from corpact.operators import audit
+
+    raw = tables.price_bars.where(F.col("close").isNotNull() & ~F.isnan("close") & (F.col("close") > 0))
+    parsed = parse_action_records(tables.fhps_stored)
+    snapped = adjust.snap_to_trading_day(raw, parsed)
+    records = snapped.join(parsed.select("ticker", "seq", "cash_per_10", "bonus_per_10"), ["ticker", "seq"]).select(
+        "ticker", "seq", F.col("trade_date").alias("ex_date"), "cash_per_10", "bonus_per_10"
+    )
+    ours = adjust.with_qfq(adjust.with_hfq(adjust.adjusted_bars(raw, records)))
+    hfq = ours.select("ticker", "trade_date", "hfq_close")
+    qfq = ours.select("ticker", "trade_date", "qfq_close")
+
+    flagged = audit.flagged_bars(audit.audit_timeline(raw, records, hfq, qfq))
+    assert flagged.where("detected").count() > 0
+    assert flagged.where("missing").count() == 0
+
+    big = (
+        adjust.ex_day_prices(raw, records)
+        .where((F.col("n_records") == 1) & (F.abs(F.col("raw_prev_close") / F.col("prev_close") - 1) > 0.05))
+        .orderBy("ticker", "trade_date")
+        .first()
+    )
+    hidden = records.where(~((F.col("ticker") == big.ticker) & (F.col("ex_date") == big.trade_date)))
+    flagged = audit.flagged_bars(audit.audit_timeline(raw, hidden, hfq, qfq))
+    assert [(r.ticker, r.trade_date) for r in flagged.where("missing").collect()] == [(big.ticker, big.trade_date)]
