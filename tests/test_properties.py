@@ -177,3 +177,23 @@ def test_auditing_our_own_series_finds_exactly_the_hidden_record(spark, tables):
     hidden = records.where(~((F.col("ticker") == big.ticker) & (F.col("ex_date") == big.trade_date)))
     flagged = audit.flagged_bars(audit.audit_timeline(raw, hidden, hfq, qfq))
     assert [(r.ticker, r.trade_date) for r in flagged.where("missing").collect()] == [(big.ticker, big.trade_date)]
+
+
+def test_hot_ticker_copies_collapse_before_the_shuffle(spark):
+    import datetime as dt
+
+    from corpact.operators.bars import clean_price_bars
+    from corpact.sources.schemas import PRICE_BARS
+
+    # Made-up bars: ticker 999001 is re-delivered 50 times, a third of all rows.
+    ts = dt.datetime(2024, 3, 1)
+    base = [(f"{t:06d}", dt.date(2024, 1, 1) + dt.timedelta(days=d), 1.0, 1.0, 1.0, 1.0 + d, 10, 1.0, 0.0, ts)
+            for t in range(1, 5) for d in range(25)]
+    hot = [("999001", dt.date(2024, 1, 1) + dt.timedelta(days=d), 1.0, 1.0, 1.0, 2.0, 10, 1.0, 0.0,
+            ts + dt.timedelta(minutes=k)) for k in range(50) for d in range(1)]
+    raw = spark.createDataFrame(base + hot, PRICE_BARS).repartition(4)
+    clean = clean_price_bars(raw)
+    assert clean.count() == 100 + 1
+    plan = _plan(clean)
+    first_exchange = plan.rindex("Exchange hashpartitioning")
+    assert "HashAggregate" in plan[first_exchange:], plan
