@@ -130,7 +130,9 @@ adjusted AS (
 STORED_RECORDS_CTE = """,
 adjust_records AS (SELECT ticker, seq, ex_date, cash_per_10, bonus_per_10 FROM parsed_records)
 """
-ADJUSTED_CTE = "WITH " + CLEAN_BARS_CTE + "," + PARSED_RECORDS_CTE + "," + RANGES_CTE + STORED_RECORDS_CTE + ADJUSTED_BODY
+ADJUSTED_CTE = (
+    "WITH " + CLEAN_BARS_CTE + "," + PARSED_RECORDS_CTE + "," + RANGES_CTE + STORED_RECORDS_CTE + ADJUSTED_BODY
+)
 
 ADJUST_PRICES_SQL = ADJUSTED_CTE + """
 SELECT ticker, trade_date, open, high, low, close, volume, amount, reported_pct, prev_close, actual_pct, adj_factor

@@ -405,5 +405,6 @@ def refresh_actions_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     values = [c for c in STORE_COLUMNS if c not in ("ticker", "ex_date")]
     version = path.rsplit("/", 1)[0]
-    text_files.write_per_ticker(store.select("ticker", *values, text.alias("ex_date_text")), f"{version}/files", ["seq"])
+    files = store.select("ticker", *values, text.alias("ex_date_text"))
+    text_files.write_per_ticker(files, f"{version}/files", ["seq"])
     return store.select(*STORE_COLUMNS)

@@ -181,7 +181,8 @@ REFRESH_AND_AUDIT_SQL = (
 
 EXPORT_ACTION_STORE_SQL = REFRESH_CTE + """
 SELECT r.*,
-       coalesce(CASE WHEN s.both_sides THEN strftime(r.ex_date, '%Y/%m/%d') ELSE strftime(r.ex_date, '%Y-%m-%d') END, '')
+       coalesce(CASE WHEN s.both_sides THEN strftime(r.ex_date, '%Y/%m/%d')
+                     ELSE strftime(r.ex_date, '%Y-%m-%d') END, '')
          AS ex_date_text
 FROM refreshed r JOIN sides s ON r.ticker = s.ticker
 """
