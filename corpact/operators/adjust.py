@@ -34,15 +34,14 @@ def adjusted_frame(bars: DataFrame) -> DataFrame:
     has_records = n_records > 0
     folded = ex_price_fold(F.col("raw_prev_close"), F.col("records"))
     prev_close = F.when(has_records, folded).otherwise(F.col("raw_prev_close"))
-    plain_pct = pct_change(F.col("close_l"), F.col("close_l_prev")) * 100.0
     with_prev = bars.select("*", n_records.alias("n_records"), prev_close.alias("prev_close"))
+    has_records = F.col("n_records") > 0
     actual_pct = (
         F.when(has_records, pct_change(F.col("close"), F.col("prev_close")) * 100.0)
         .when(F.col("is_first"), F.col("reported_pct"))
-        .otherwise(plain_pct)
+        .otherwise(pct_change(F.col("close_l"), F.col("close_l_prev")) * 100.0)
     )
-    with_pct = with_prev.withColumn("actual_pct", actual_pct)
-    return with_pct.withColumn("adj_factor", F.col("actual_pct") / 100.0 + 1.0)
+    return with_prev.select("*", actual_pct.alias("actual_pct"), (actual_pct / 100.0 + 1.0).alias("adj_factor"))
 
 
 def adjusted_bars(raw_bars: DataFrame, records: DataFrame, **vendor: DataFrame) -> DataFrame:

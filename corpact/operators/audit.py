@@ -73,13 +73,16 @@ def flagged_bars(seq: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFr
         F.col("qfq_day").alias("qfq_close"),
         *[c.alias(n) for n, c in rets.items()],
     )
-    flags = with_rets.select(
+    hfq_flag = _flag(F.col("raw_ret"), F.col("hfq_ret"), threshold)
+    qfq_flag = _flag(F.col("raw_ret"), F.col("qfq_ret"), threshold)
+    detected = hfq_flag & qfq_flag
+    return with_rets.select(
         "*",
-        _flag(F.col("raw_ret"), F.col("hfq_ret"), threshold).alias("hfq_flag"),
-        _flag(F.col("raw_ret"), F.col("qfq_ret"), threshold).alias("qfq_flag"),
+        hfq_flag.alias("hfq_flag"),
+        qfq_flag.alias("qfq_flag"),
+        detected.alias("detected"),
+        (detected & ~F.col("recorded")).alias("missing"),
     )
-    detected = F.col("hfq_flag") & F.col("qfq_flag")
-    return flags.select("*", detected.alias("detected"), (detected & ~F.col("recorded")).alias("missing"))
 
 
 def flagged_records(seq: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

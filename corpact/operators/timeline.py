@@ -253,13 +253,13 @@ def sequenced(day: DataFrame) -> DataFrame:
 
 def bars_only(seq: DataFrame) -> DataFrame:
     """Bar rows of :func:`sequenced`, with ``trade_date`` and a first-bar flag."""
-    return seq.where(is_bar()).withColumn("trade_date", F.col("d")).withColumn(
-        "is_first", F.col("bar_slot") == 1
+    return seq.where(is_bar()).select(
+        "*", F.col("d").alias("trade_date"), (F.col("bar_slot") == 1).alias("is_first")
     )
 
 
 def records_only(seq: DataFrame) -> DataFrame:
     """Record rows of :func:`sequenced`: in-range records with their trading day."""
-    return seq.where(is_record()).withColumn("ex_date", F.col("d")).withColumn(
-        "trade_date", F.col("bar_date")
+    return seq.where(is_record()).select(
+        "*", F.col("d").alias("ex_date"), F.col("bar_date").alias("trade_date")
     )
