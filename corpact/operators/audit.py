@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpact.functions.columns import compact_date, pct_change, strip_number_suffix
@@ -154,27 +154,41 @@ def load_audit_log(check_log: DataFrame) -> DataFrame:
 
 
 def audit_log_upsert(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Audited tickers take their new row whole; every other ticker keeps its old row."""
-    kept = previous.join(current.select("ticker"), "ticker", "left_anti")
-    return kept.select(*LOG_COLUMNS).unionByName(current.select(*LOG_COLUMNS))
+    """Audited tickers take their new row whole; every other ticker keeps its old row.
 
-
-def _days(log: DataFrame) -> DataFrame:
-    return log.select("ticker", F.explode(F.split("missing_dates", r"\|")).alias("day")).where(
-        F.col("day") != ""
+    Old and new rows are stacked and reduced per ticker, the new row winning,
+    so this run's rows are computed once (an anti join plus a union would
+    evaluate them twice).
+    """
+    stacked = previous.select(*LOG_COLUMNS, F.lit(0).alias("source")).unionByName(
+        current.select(*LOG_COLUMNS, F.lit(1).alias("source"))
     )
+    merged = stacked.groupBy("ticker").agg(F.max_by(F.struct(*LOG_COLUMNS[1:]), "source").alias("row"))
+    return merged.select("ticker", *[F.col(f"row.{c}").alias(c) for c in LOG_COLUMNS[1:]])
+
+
+def _days(log: DataFrame, side: int) -> DataFrame:
+    days = log.select("ticker", F.explode(F.split("missing_dates", r"\|")).alias("day"))
+    return days.where(F.col("day") != "").withColumn("side", F.lit(side))
 
 
 def audit_log_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Missing days newly reported ('new') or no longer reported ('resolved') per audited ticker."""
-    old = _days(previous.join(current.select("ticker"), "ticker", "left_semi")).withColumn("side", F.lit(0))
-    new = _days(current).withColumn("side", F.lit(1))
-    both = old.unionByName(new).groupBy("ticker", "day").agg(
-        F.max(F.col("side") == 1).alias("in_new"), F.max(F.col("side") == 0).alias("in_old")
-    )
-    return both.where(F.col("in_new") != F.col("in_old")).select(
-        "ticker", "day", F.when(F.col("in_new"), "new").otherwise("resolved").alias("change")
+    """Missing days newly reported ('new') or no longer reported ('resolved') per audited ticker.
+
+    Old days, new days and one marker per audited ticker are stacked and
+    reduced per ticker in one pass, so this run's rows are computed once.
+    """
+    marker = current.select("ticker", F.lit(None).cast("string").alias("day"), F.lit(2).alias("side"))
+    stacked = _days(previous, 0).unionByName(_days(current, 1)).unionByName(marker)
+    per_day = stacked.groupBy("ticker", "day").agg(
+        F.max(F.col("side") == 1).alias("in_new"),
+        F.max(F.col("side") == 0).alias("in_old"),
+        F.max(F.col("side") == 2).alias("marker"),
     )
+    audited = F.max("marker").over(Window.partitionBy("ticker"))
+    flagged = per_day.select("*", audited.alias("audited"))
+    changed = flagged.where(F.col("audited") & F.col("day").isNotNull() & (F.col("in_new") != F.col("in_old")))
+    return changed.select("ticker", "day", F.when(F.col("in_new"), "new").otherwise("resolved").alias("change"))
 
 
 def _count_if(cond: Column) -> Column:
