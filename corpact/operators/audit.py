@@ -198,29 +198,22 @@ def _count_if(cond: Column) -> Column:
 def audit_summary(seq: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Per auditable ticker: bars, detected, missing, one-series flags, unconfirmed records.
 
-    Bar rows and record rows of the same timeline are stacked and counted in
-    one aggregate keyed by ticker.
+    Every row of the timeline, bar or record, carries the facts of its bar
+    (``bar``), so the flags come from one pass over it and one aggregate
+    keyed by ticker, which reuses the timeline's partitioning.
     """
-    bars = flagged_bars(seq, threshold).select(
-        "ticker",
-        F.lit(True).alias("is_bar"),
-        "detected",
-        "missing",
-        (F.col("hfq_flag") & ~F.col("qfq_flag")).alias("hfq_only"),
-        (F.col("qfq_flag") & ~F.col("hfq_flag")).alias("qfq_only"),
-    )
-    recs = flagged_records(seq, threshold).select(
-        "ticker", F.lit(False).alias("is_bar"), "detected"
-    )
-    rows = bars.unionByName(recs, allowMissingColumns=True)
-    is_bar = F.col("is_bar")
-    return rows.groupBy("ticker").agg(
+    rets = _returns(lambda n: F.col("bar")[n], F.col("bar")["bar_no"] == 1)
+    hfq_flag = _flag(rets["raw_ret"], rets["hfq_ret"], threshold)
+    qfq_flag = _flag(rets["raw_ret"], rets["qfq_ret"], threshold)
+    detected = hfq_flag & qfq_flag
+    is_bar = tl.is_bar()
+    return seq.groupBy("ticker").agg(
         _count_if(is_bar).alias("n_bars"),
-        _count_if(is_bar & F.col("detected")).alias("n_detected"),
-        _count_if(is_bar & F.col("missing")).alias("n_missing"),
-        _count_if(is_bar & F.col("hfq_only")).alias("n_hfq_only"),
-        _count_if(is_bar & F.col("qfq_only")).alias("n_qfq_only"),
-        _count_if(~is_bar & ~F.col("detected")).alias("n_unconfirmed"),
+        _count_if(is_bar & detected).alias("n_detected"),
+        _count_if(is_bar & detected & ~F.col("recorded")).alias("n_missing"),
+        _count_if(is_bar & hfq_flag & ~qfq_flag).alias("n_hfq_only"),
+        _count_if(is_bar & qfq_flag & ~hfq_flag).alias("n_qfq_only"),
+        _count_if(tl.is_record() & ~detected).alias("n_unconfirmed"),
     )
 
 
