@@ -70,25 +70,28 @@ def refresh_actions(parsed_stored: DataFrame, incoming: DataFrame) -> DataFrame:
     output; ``incoming`` is the vendor snapshot.  Output columns follow
     :data:`corpact.sources.schemas.STORE_COLUMNS`, plus ``merged`` telling
     whether the ticker was merged (both sides) or passed through.
+
+    One aggregate does both: rows of merged tickers group by ex-date, while a
+    passed-through row is a group of its own (keyed by its side and seq), so
+    its values come out unchanged.
     """
     stacked = stacked_records(parsed_stored, incoming)
     both = F.col("in_stored") & F.col("in_incoming")
-    passed = stacked.where(~both).select(*STORE_COLUMNS, F.lit(False).alias("merged"))
+    kept = stacked.where(~both | F.col("ex_date").isNotNull())
     order = F.struct("side", "seq")
-    merged = (
-        stacked.where(both & F.col("ex_date").isNotNull())
-        .groupBy("ticker", "ex_date")
-        .agg(*[_last_non_null(c, order) for c in _VALUES])
-    )
-    w = Window.partitionBy("ticker").orderBy("ex_date")
-    renumbered = merged.select(
+    grouped = kept.groupBy(
         "ticker",
-        (F.row_number().over(w) - 1).cast("bigint").alias("seq"),
-        "ex_date",
-        *_VALUES,
-        F.lit(True).alias("merged"),
+        both.alias("merged"),
+        F.when(both, F.col("ex_date")).alias("merge_date"),
+        F.when(~both, order).alias("row_key"),
+    ).agg(
+        F.max_by(F.col("ex_date"), order).alias("ex_date"),
+        F.max_by(F.col("seq"), order).alias("seq"),
+        *[_last_non_null(c, order) for c in _VALUES],
     )
-    return passed.unionByName(renumbered)
+    w = Window.partitionBy("ticker", "merged").orderBy("ex_date")
+    seq = F.when(F.col("merged"), F.row_number().over(w) - 1).otherwise(F.col("seq")).cast("bigint")
+    return grouped.select("ticker", seq.alias("seq"), "ex_date", *_VALUES, "merged")
 
 
 def refresh_status(watchlist: DataFrame, incoming: DataFrame, failures: DataFrame) -> DataFrame:
