@@ -163,3 +163,14 @@ def test_approximate_quantiles_on_ties_nulls_and_single_values(spark):
         for q, value in zip(levels, [row.p01, row.p05, row.p25, row.p50, row.p75, row.p95, row.p99]):
             ranks = [i + 1 for i, v in enumerate(vals) if v == value]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_command_line_writes_a_report(spark, tables, scratch):
+    from corpact.__main__ import main
+    from corpact.plans import refresh as refresh_plans
+
+    out = f"{scratch}/status"
+    main(["refresh-status", "--tables", tables.folder, "--out", out])
+    got = spark.read.parquet(out)
+    want = refresh_plans.refresh_status(spark, tables.folder)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
