@@ -9,6 +9,8 @@ import pyarrow as pa
 
 #: Bytes hashed at a time; a longer word is hashed whole.
 BLOCK = 1 << 20
+#: Bytes of short texts signed at a time, few enough for a processor's cache.
+SIGNED_BYTES = 1 << 16
 _RNG = np.random.default_rng(20_240_607)
 _LETTER = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -87,17 +89,27 @@ def word_shingles(data: np.ndarray, width: int = 5) -> np.ndarray:
     return np.unique(mixed(sums))
 
 
+def character_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """32-bit hashes of the ``width``-byte shingles of a text, by position."""
+    letters = (_LETTER >> np.uint64(32)).astype(np.uint32)[data]
+    sums = letters[: len(data) - width + 1].copy()
+    for k in range(1, width):
+        sums *= np.uint32(0x9E3779B1)
+        sums += letters[k : len(data) - width + 1 + k]
+    sums ^= sums >> np.uint32(16)
+    sums *= np.uint32(0x85EBCA6B)
+    sums ^= sums >> np.uint32(13)
+    return sums
+
+
 def character_shingles(data: np.ndarray, width: int) -> np.ndarray:
-    """The sorted distinct 64-bit hashes of a text's ``width``-byte shingles; a shorter text has one, all of it."""
-    n = min(width, len(data))
-    if not n:
-        return np.zeros(0, np.uint64)
+    """64-bit hashes of the ``width``-byte shingles of a text, for exact comparisons; a shorter text has none."""
     letters = _LETTER[data]
-    sums = np.full(len(data) - n + 1, n, dtype=np.uint64)
-    for k in range(n):
+    sums = np.zeros(max(0, len(data) - width + 1), dtype=np.uint64)
+    for k in range(width):
         sums *= _STEP
-        sums += letters[k : len(data) - n + 1 + k]
-    return np.unique(mixed(sums))
+        sums += letters[k : len(data) - width + 1 + k]
+    return mixed(sums)
 
 
 class MinHash:
@@ -119,11 +131,33 @@ class MinHash:
             np.minimum(least, values.min(axis=1), out=least)
         return least
 
-    def band_keys(self, signature: np.ndarray) -> np.ndarray:
-        """A 64-bit key for each band: equal minima in a band give equal keys."""
-        keys = np.arange(1, self.bands + 1, dtype=np.uint64)
-        for column in signature.reshape(self.bands, self.rows).T:
-            keys = mixed(keys * _STEP + column)
+    def text_signatures(self, data: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+        """A signature for each text between ``offsets`` from its ``width``-byte shingles; each has one at least."""
+        signatures = np.empty((len(offsets) - 1, len(self.factors)), dtype=np.uint32)
+        at = 0
+        while at < len(signatures):
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SIGNED_BYTES, side="right")) - 1)
+            counts = np.diff(offsets[at : end + 1]) - width + 1
+            hashes = character_hashes(data[offsets[at] : offsets[end]], width)
+            starts = np.concatenate(([0], np.cumsum(counts[:-1])))
+            inside = np.ones(len(hashes), dtype=bool)  # not across two texts
+            for k in range(1, width):
+                inside[offsets[at + 1 : end] - offsets[at] - k] = False
+            hashes = hashes[inside]
+            values = np.empty_like(hashes)
+            for k, (factor, shift) in enumerate(zip(self.factors, self.shifts, strict=True)):
+                np.multiply(hashes, factor, out=values)
+                values += shift
+                signatures[at:end, k] = np.minimum.reduceat(values, starts)
+            at = end
+        return signatures
+
+    def band_keys(self, signatures: np.ndarray) -> np.ndarray:
+        """A 64-bit key for each band of one signature or of several: equal minima in a band give equal keys."""
+        parts = signatures.reshape(*signatures.shape[:-1], self.bands, self.rows)
+        keys = np.broadcast_to(np.arange(1, self.bands + 1, dtype=np.uint64), parts.shape[:-1])
+        for k in range(self.rows):
+            keys = mixed(keys * _STEP + parts[..., k])
         return keys.view(np.int64)
 
 

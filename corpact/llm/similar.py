@@ -19,23 +19,27 @@ from corpact.llm.components import connected_components
 from corpact.llm.shingles import overlap, texts_of
 from corpact.llm.store import saved
 
-#: So many 8-byte ids may be broadcast to pick texts; beyond it the texts are shuffled to the ids.
-BROADCAST_IDS = 1_000_000
+#: Tables of a few longs a row are broadcast up to so many rows; beyond that both sides are shuffled.
+BROADCAST_ROWS = 1_000_000
 
 Shingler = Callable[[np.ndarray], np.ndarray]
 
 
+def small(table: DataFrame) -> DataFrame:
+    """Mark a written table of narrow rows for a broadcast join if its row count allows that."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def shingle_sets(texts: DataFrame, ids: DataFrame, shingles: Shingler) -> DataFrame:
-    """(id, shingles) for the texts (id, text) whose id is in ``ids``: sorted distinct hashes as bytes."""
+    """(id, shingles) for the texts (id, text) whose id is in ``ids``: sorted distinct hashes as bytes, one row per id."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(shingles(t)).tobytes() for t in texts_of(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
 
-    few = ids.count() <= BROADCAST_IDS
-    wanted = texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")
-    return wanted.select("id", "text").mapInArrow(sets, "id long, shingles binary")
+    wanted = texts.join(small(ids), "id", "left_semi").select("id", "text")
+    return wanted.mapInArrow(sets, "id long, shingles binary").dropDuplicates(["id"])
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
@@ -61,12 +65,12 @@ def similar_components(banded: DataFrame, texts: DataFrame, shingles: Shingler,
     """Group items whose sets overlap by at least ``percent``: (node, component) for all that have a partner.
 
     ``banded`` has each id with its array of band keys, ``texts`` each id with
-    its text.  The component is the smallest id reachable.
+    its text; rows may repeat in both.  The component is the smallest id reachable.
     """
     spark = banded.sparkSession
     rows = banded.select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    members = saved(rows.join(shared, "bucket"), "similar-members")
+    members = saved(rows.join(small(saved(shared, "similar-buckets")), "bucket"), "similar-members")
     links = spark.createDataFrame([], "a long, b long")
     tried = links
     groups = spark.createDataFrame([], "node long, component long")
