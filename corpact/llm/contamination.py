@@ -29,7 +29,7 @@ ITEMS_PER_PASS = 20_000
 SEGMENT_CHARS = 1 << 21
 K1, B = 1.2, 0.75
 #: Share of a score that the most common words may make up together without opening a search.
-COMMON_SHARE = 0.5
+COMMON_SHARE = 0.3
 #: Scores of stretches and items added up at a time.
 DENSE_SCORES = 1 << 20
 
