@@ -1,9 +1,10 @@
 """Link similar items found by MinHash bands, confirm links on full shingle sets, and group them.
 
-Every item of a bucket is first compared with the bucket's centre, not with all
-others, which joins a large group of copies at the cost of one comparison each.
-Only items that a bucket still shares between components are then compared with
-each other, so no link between different components is missed within a bucket.
+Every item of a bucket is first compared with the bucket's smallest id, not with
+all others, which joins a large group of copies at the cost of one comparison
+each.  Items whose buckets still hold several components are then matched by
+their rarest shingles: two sets can only overlap enough if they share one of
+those, so no link is missed and items that are merely alike aren't paired up.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpact.llm.components import connected_components
@@ -61,35 +62,49 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingles: Shingler, percent: i
     return joined.mapInArrow(links, "a long, b long")
 
 
+def alike_by_rare_shingles(items: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``items`` (id, component) in different components that may overlap by ``percent``.
+
+    With all shingles ordered from rare to common, two sets that overlap enough
+    share one early in both: as many shingles as they must share follow it.
+    """
+
+    def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, held in zip(*batch.columns, strict=True):
+                found = np.frombuffer(held.as_buffer(), np.int64)
+                columns = [np.full(len(found), item.as_py()), found, np.full(len(found), len(found))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "shingle", "size"])
+
+    sets = shingle_sets(texts, items.select("id"), shingles)
+    rows = saved(sets.mapInArrow(exploded, "id long, shingle long, size long"), "similar-shingles")
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    order = Window.partitionBy("id").orderBy("holders", "shingle")
+    held = rows.join(shared, "shingle").withColumns({"place": F.row_number().over(order), "common": F.count("*").over(Window.partitionBy("id"))})
+    left = F.col("common") - F.col("place") + 1  # shingles of no other item come first, so these are all that can be shared
+    rare = held.withColumn("left", left).filter(F.col("left") * 100 >= F.col("size") * percent)
+    rare = saved(rare.join(items, "id").select("shingle", "id", "size", "left", "component"), "similar-rare")
+    other = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "left", "component")))
+    enough = F.least("left", "other_left") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
+    pairs = rare.join(other, "shingle").filter((F.col("component") < F.col("other_component")) & enough)
+    return pairs.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
+
+
 def similar_components(banded: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
     """Group items whose sets overlap by at least ``percent``: (node, component) for all that have a partner.
 
     ``banded`` has each id with its array of band keys, ``texts`` each id with
     its text; rows may repeat in both.  The component is the smallest id reachable.
     """
-    spark = banded.sparkSession
     rows = banded.select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    members = saved(rows.join(small(saved(shared, "similar-buckets")), "bucket"), "similar-members")
-    links = spark.createDataFrame([], "a long, b long")
-    tried = links
-    groups = spark.createDataFrame([], "node long, component long")
-    for centre in ("first", "last", None):
-        placed = members.join(groups, members["id"] == groups["node"], "left").select(
-            "bucket", "id", "first", "last", F.coalesce("component", "id").alias("component")
-        )
-        split = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-        open_rows = placed.join(split.select("bucket"), "bucket", "left_semi")
-        if centre:
-            pairs = open_rows.filter(F.col("id") != F.col(centre)).select(F.col("id").alias("a"), F.col(centre).alias("b"))
-        else:
-            other = open_rows.select("bucket", F.col("id").alias("b"), F.col("component").alias("component_b"))
-            pairs = open_rows.withColumnRenamed("id", "a").join(other, "bucket").filter("component < component_b").select("a", "b")
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        pairs = saved(pairs.join(tried, ["a", "b"], "left_anti"), "similar-pairs")
-        if pairs.isEmpty():
-            break
-        tried = tried.union(pairs)
-        links = saved(links.union(confirmed(pairs, texts, shingles, percent)), "similar-links")
-        groups = connected_components(links)
-    return groups
+    members = saved(rows.join(small(saved(shared, "similar-buckets")), "bucket").select("bucket", "id", "first"), "similar-members")
+    pairs = saved(members.filter("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(), "similar-pairs")
+    links = saved(confirmed(pairs, texts, shingles, percent), "similar-links")
+    groups = connected_components(links)
+    placed = members.join(groups, members["id"] == groups["node"], "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    split = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    unsettled = saved(placed.join(small(saved(split.select("bucket"), "similar-buckets")), "bucket").select("id", "component").distinct(), "similar-unsettled")
+    more = alike_by_rare_shingles(unsettled, texts, shingles, percent).join(pairs, ["a", "b"], "left_anti")
+    found = saved(confirmed(saved(more, "similar-pairs"), texts, shingles, percent), "similar-links")
+    return groups if found.isEmpty() else connected_components(links.union(found))
