@@ -43,10 +43,8 @@ def shingle_sets(texts: DataFrame, ids: DataFrame, shingles: Shingler) -> DataFr
     return wanted.mapInArrow(sets, "id long, shingles binary").dropDuplicates(["id"])
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose intersection is at least ``percent`` of their union, on full sets."""
-    ids = saved(pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct(), "similar-ids")
-    sets = saved(shingle_sets(texts, ids, shingles), "similar-sets")
     side = lambda n: sets.select(F.col("id").alias(n), F.col("shingles").alias(f"set_{n}"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +60,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingles: Shingler, percent: i
     return joined.mapInArrow(links, "a long, b long")
 
 
-def alike_by_rare_shingles(items: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
+def alike_by_rare_shingles(items: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of ``items`` (id, component) in different components that may overlap by ``percent``.
 
     With all shingles ordered from rare to common, two sets that overlap enough
@@ -76,8 +74,8 @@ def alike_by_rare_shingles(items: DataFrame, texts: DataFrame, shingles: Shingle
                 columns = [np.full(len(found), item.as_py()), found, np.full(len(found), len(found))]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "shingle", "size"])
 
-    sets = shingle_sets(texts, items.select("id"), shingles)
-    rows = saved(sets.mapInArrow(exploded, "id long, shingle long, size long"), "similar-shingles")
+    own = sets.join(small(items.select("id")), "id", "left_semi")
+    rows = saved(own.mapInArrow(exploded, "id long, shingle long, size long"), "similar-shingles")
     shared = rows.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
     order = Window.partitionBy("id").orderBy("holders", "shingle")
     held = rows.join(shared, "shingle").withColumns({"place": F.row_number().over(order), "common": F.count("*").over(Window.partitionBy("id"))})
@@ -98,13 +96,15 @@ def similar_components(banded: DataFrame, texts: DataFrame, shingles: Shingler,
     """
     rows = banded.select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    members = saved(rows.join(small(saved(shared, "similar-buckets")), "bucket").select("bucket", "id", "first"), "similar-members")
+    members = saved(rows.join(small(saved(shared, "similar-buckets")), "bucket").select("bucket", "id", "first").distinct(), "similar-members")
     pairs = saved(members.filter("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(), "similar-pairs")
-    links = saved(confirmed(pairs, texts, shingles, percent), "similar-links")
+    sets = saved(shingle_sets(texts, saved(members.select("id").distinct(), "similar-ids"), shingles), "similar-sets")
+    links = saved(confirmed(pairs, sets, percent), "similar-links")
     groups = connected_components(links)
     placed = members.join(groups, members["id"] == groups["node"], "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    parts = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("items"))
+    split = parts.filter("least < most and items > 2")  # two items have been compared
     unsettled = saved(placed.join(small(saved(split.select("bucket"), "similar-buckets")), "bucket").select("id", "component").distinct(), "similar-unsettled")
-    more = alike_by_rare_shingles(unsettled, texts, shingles, percent).join(pairs, ["a", "b"], "left_anti")
-    found = saved(confirmed(saved(more, "similar-pairs"), texts, shingles, percent), "similar-links")
+    more = alike_by_rare_shingles(unsettled, sets, percent).join(pairs, ["a", "b"], "left_anti")
+    found = saved(confirmed(saved(more, "similar-pairs"), sets, percent), "similar-links")
     return groups if found.isEmpty() else connected_components(links.union(found))
