@@ -34,8 +34,8 @@ def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def signed_lines(lines: DataFrame) -> DataFrame:
-    """(id, doc_id, line, bands): within an Arrow batch, only the first of equal lines has band keys."""
-    arrow = pa.schema([("id", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32()), ("bands", pa.list_(pa.int64()))])
+    """(id, doc_id, line, bands, sketch): within an Arrow batch, only the first of equal lines is signed."""
+    arrow = pa.schema([("id", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32()), ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())])
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minima = MinHash(BANDS, ROWS)
@@ -44,14 +44,15 @@ def signed_lines(lines: DataFrame) -> DataFrame:
                 continue
             _, first = np.unique(batch.column(0).to_numpy(), return_index=True)
             first.sort()
-            keys = minima.band_keys(minima.text_signatures(*packed_texts(batch.column(3).take(pa.array(first))), SHINGLE_BYTES))
+            signatures = minima.text_signatures(*packed_texts(batch.column(3).take(pa.array(first))), SHINGLE_BYTES)
             is_first = np.zeros(len(batch), dtype=bool)
             is_first[first] = True
             offsets = np.concatenate(([0], np.cumsum(is_first * BANDS))).astype(np.int32)
-            bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], bands], schema=arrow)
+            bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(minima.band_keys(signatures).ravel()))
+            sketch = minima.sketches(signatures).take(pa.array(np.cumsum(is_first) - 1, mask=~is_first))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], bands, sketch], schema=arrow)
 
-    return lines.mapInArrow(signed, "id long, doc_id long, line int, bands array<long>")
+    return lines.mapInArrow(signed, "id long, doc_id long, line int, bands array<long>, sketch binary")
 
 
 def packed_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +72,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = MIN_CHAR
         raise ValueError(f"min_chars must be at least {SHINGLE_BYTES}")
     lines = long_lines(docs, min_chars)
     signed = saved(signed_lines(lines), "line-signatures")
-    banded = signed.filter(F.size("bands") > 0).select("id", "bands")
+    banded = signed.filter("sketch is not null").select("id", "bands", "sketch")
     shingles = partial(character_shingles, width=SHINGLE_BYTES)
     groups = saved(similar_components(banded, lines.select("id", "text"), shingles, percent), "line-groups")
     placed = signed.join(small(groups), signed["id"] == groups["node"], "left").select(

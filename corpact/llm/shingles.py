@@ -152,6 +152,13 @@ class MinHash:
             at = end
         return signatures
 
+    @staticmethod
+    def sketches(signatures: np.ndarray) -> pa.Array:
+        """The low byte of every minimum, one binary value for each signature."""
+        width, data = signatures.shape[1], signatures.astype(np.uint8)
+        offsets = np.arange(0, data.size + 1, width, dtype=np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(data), [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes())])
+
     def band_keys(self, signatures: np.ndarray) -> np.ndarray:
         """A 64-bit key for each band of one signature or of several: equal minima in a band give equal keys."""
         parts = signatures.reshape(*signatures.shape[:-1], self.bands, self.rows)
