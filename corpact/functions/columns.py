@@ -26,6 +26,11 @@ def zero_if_null(c: Column | str) -> Column:
     return F.coalesce(nan_to_null(c), F.lit(0.0))
 
 
+def trim_white_space(text: Column) -> Column:
+    """``text`` without surrounding white space of any kind."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def parse_date_text(text: Column | str) -> tuple[Column, Column]:
     """Parse ex-date text into ``(date, status)``.
 
@@ -33,7 +38,7 @@ def parse_date_text(text: Column | str) -> tuple[Column, Column]:
     text and ``'invalid'`` for anything else, impossible dates included.
     """
     text = F.col(text) if isinstance(text, str) else text
-    trimmed = F.trim(text)
+    trimmed = trim_white_space(text)
     y = F.regexp_extract(trimmed, DATE_TEXT_PATTERN, 1)
     m = F.regexp_extract(trimmed, DATE_TEXT_PATTERN, 3)
     d = F.regexp_extract(trimmed, DATE_TEXT_PATTERN, 4)
@@ -84,4 +89,4 @@ def strip_number_suffix(text: Column | str) -> Column:
 def requested(ticker: Column | str) -> Column:
     """A requested ticker as typed in a watchlist: surrounding white space removed."""
     ticker = F.col(ticker) if isinstance(ticker, str) else ticker
-    return F.trim(ticker)
+    return trim_white_space(ticker)

@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpact.functions.columns import compact_date, pct_change, strip_number_suffix
+from corpact.functions.columns import compact_date, pct_change, requested, strip_number_suffix
 from corpact.operators import timeline as tl
 from corpact.operators.adjust import adjusted_frame
 from corpact.operators.bars import clean_tickers
@@ -346,7 +346,7 @@ def ticker_coverage(
         "in_stored": stored.select("ticker"),
         "in_incoming": incoming.select("ticker"),
         "in_log": check_log.select("ticker"),
-        "in_watchlist": watchlist.select(F.trim("ticker").alias("ticker")),
+        "in_watchlist": watchlist.select(requested("ticker").alias("ticker")),
         "clean": clean_tickers(raw_bars),
     }
     stacked = None

@@ -45,7 +45,8 @@ RECORD_KEY = ["ticker", "seq", "ex_date", "cash_per_10", "bonus_per_10"]
 
 
 def _digest(columns: list[str]) -> F.Column:
-    return F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+    missing = [F.col(c).isNull() for c in columns]  # the hash skips nulls, so a value that changes columns needs these
+    return F.sum(F.xxhash64(*columns, *missing).cast("decimal(38,0)"))
 
 
 def ticker_fingerprints(raw_bars: DataFrame, records: DataFrame) -> DataFrame:

@@ -59,20 +59,30 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create ``path`` holding ``text``; False when the name is already taken."""
+    """Create ``path`` holding ``text``; False when the name is already taken.
+
+    The text is written under another name first, so ``path`` is never seen
+    empty or half written, also after a stop.
+    """
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         return False
-    try:
-        out = fs.create(hpath, False)
-    except Exception as error:
-        if "FileAlreadyExistsException" in str(error) or fs.exists(hpath):
-            return False
-        raise
+    _, draft = _fs(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    jvm = spark.sparkContext._jvm
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    keep_existing = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        files.rename(draft, hpath, keep_existing)
+    except Exception as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" in str(error):
+            return False
+        raise
     return True
 
 

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpact.functions.columns import parse_date_text
 from corpact.session import enable_gbk
 
 ENCODING = "GBK"
-_WIDTH = 32
 
 # Vendor column headers, in file order of the vendor's price files, and the
 # names they get here.  The first three are the ones the adjustment reads.
@@ -54,9 +54,15 @@ LOG_HEADERS = {
 }
 
 
+def _widest(spark: SparkSession, folder: str) -> int:
+    """Cells that the widest row under ``folder`` can have, by its commas; no GBK character holds a comma's byte."""
+    lines = spark.read.option("recursiveFileLookup", True).text(folder)
+    return 1 + (lines.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(","))))).first()[0] or 0)
+
+
 def _generic(spark: SparkSession, folder: str, multiline: bool) -> DataFrame:
     enable_gbk(spark)
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(_WIDTH)])
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(_widest(spark, folder))])
     reader = (
         spark.read.schema(schema)
         .option("header", False)
@@ -68,8 +74,8 @@ def _generic(spark: SparkSession, folder: str, multiline: bool) -> DataFrame:
     return reader.csv(folder).select("*", F.col("_metadata.file_path").alias("file_path"))
 
 
-def _cells() -> Column:
-    return F.array(*[F.col(f"c{i}") for i in range(_WIDTH)])
+def _cells(rows: DataFrame) -> Column:
+    return F.array(*[F.col(c) for c in rows.columns if c != "file_path"])
 
 
 def read_by_header(
@@ -83,19 +89,20 @@ def read_by_header(
     value (NULL when a file lacks that column).
     """
     rows = _generic(spark, folder, multiline)
-    is_header = F.array_contains(_cells(), anchor)
+    cells = _cells(rows)
+    is_header = F.array_contains(cells, anchor)
     layouts = (
         rows.where(is_header)
         .groupBy("file_path")
         .agg(
             F.max(
-                F.struct(*[F.array_position(_cells(), zh).cast("int").alias(en) for zh, en in headers.items()])
+                F.struct(*[F.array_position(cells, zh).cast("int").alias(en) for zh, en in headers.items()])
             ).alias("layout")
         )
     )
     data = rows.where(~F.coalesce(is_header, F.lit(False))).join(layouts, "file_path")
     picked = [
-        F.when(F.col("layout")[en] > 0, F.element_at(_cells(), F.col("layout")[en])).alias(en)
+        F.when(F.col("layout")[en] > 0, F.element_at(cells, F.col("layout")[en])).alias(en)
         for en in headers.values()
     ]
     return data.select("file_path", "c0", *picked)
@@ -113,7 +120,7 @@ def read_vendor_bars(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_by_header(spark, folder, PRICE_HEADERS, "日期")
     return rows.select(
         _ticker_from_file().alias("ticker"),
-        F.to_date(F.trim("trade_date")).alias("trade_date"),
+        parse_date_text("trade_date")[0].alias("trade_date"),
         *[F.col(c).try_cast("double").alias(c) for c in ("open", "high", "low", "close")],
         F.col("volume").try_cast("double").cast("bigint").alias("volume"),
         F.col("amount").try_cast("double").alias("amount"),
@@ -126,7 +133,7 @@ def read_vendor_series(spark: SparkSession, folder: str, name: str) -> DataFrame
     rows = read_by_header(spark, folder, {"日期": "trade_date", "收盘": "close"}, "日期")
     return rows.select(
         _ticker_from_file().alias("ticker"),
-        F.to_date(F.trim("trade_date")).alias("trade_date"),
+        parse_date_text("trade_date")[0].alias("trade_date"),
         F.col("close").try_cast("double").alias(name),
     )
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpact.sources.storage import VersionedTable, exists
+from corpact.sources.storage import VersionedTable, create_text, exists, read_text
 
 MANIFEST = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("batch", T.StringType())])
 
@@ -40,9 +40,15 @@ class BucketStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self.buckets = self._kept_count(buckets)
         self.manifest = VersionedTable(spark, f"{self.root}/manifest")
 
+    def _kept_count(self, buckets: int) -> int:
+        """The bucket count that the state was begun with; ``buckets`` counts for new state only."""
+        path = f"{self.root}/bucket_count.txt"
+        create_text(self.spark, path, str(buckets))
+        return int(read_text(self.spark, path))
+
     def _manifest(self) -> DataFrame:
         current = self.manifest.current()
         if current is None:

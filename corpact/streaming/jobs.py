@@ -95,6 +95,7 @@ def stream_bars(
     buckets of the tickers it carries, so more buckets mean smaller rewrites.
     """
     store = BucketStore(spark, f"{root}/state", buckets)
+    buckets = store.buckets
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = with_bucket(batch.select("ticker").distinct(), buckets).select("bucket").distinct()
@@ -144,6 +145,7 @@ def stream_audit(
 ) -> BucketStore:
     """Maintain audit rows of every auditable ticker while the three series land."""
     store = BucketStore(spark, f"{root}/state", buckets)
+    buckets = store.buckets
     bars = _source(spark, bars_landing, PRICE_BARS, max_files).withColumn("kind", F.lit(tl.BAR))
     hfq = _source(spark, hfq_landing, HFQ_BARS, max_files).withColumn("kind", F.lit(tl.HFQ))
     qfq = _source(spark, qfq_landing, QFQ_BARS, max_files).withColumn("kind", F.lit(tl.QFQ))
@@ -193,6 +195,7 @@ def stream_refresh(
 ) -> BucketStore:
     """Maintain the record store as snapshot rows land; ``stored`` is the starting store."""
     store = BucketStore(spark, f"{root}/state", buckets)
+    buckets = store.buckets
     parsed = with_bucket(parse_action_records(stored), buckets)
     no_rows = spark.createDataFrame([], FHPS_INCOMING)
     if store.manifest.current() is None:
