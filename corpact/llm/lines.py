@@ -96,14 +96,15 @@ def repeats_by_document(docs: DataFrame, percent: int = 80, min_chars: int = MIN
 def without_repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents without their repeated lines, all other columns as they were but for n_chars.
 
-    A document keeps its row even if no line is left; its text is then empty.
+    Documents of which nothing but white space is left are dropped: all they said stands elsewhere.
     ``n_chars``, where there is one, follows the new text.
     """
     repeats = repeated_lines(docs, percent, min_chars).groupBy("doc_id").agg(F.collect_set("line").alias("_dropped"))
     marked = docs.join(repeats, "doc_id", "left")
     lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i))
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    changed = marked.withColumn("text", text).drop("_dropped")
+    emptied = F.col("_dropped").isNotNull() & ~F.col("text").rlike(r"\S")
+    changed = marked.withColumn("text", text).filter(~emptied).drop("_dropped")
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return changed.select(*docs.columns)

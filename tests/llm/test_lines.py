@@ -22,6 +22,7 @@ def test_equals_all_pairs(spark):
     lines += ["", "short one", "short one", "é" * 19] + lines[:30]
     rng.shuffle(lines)
     texts = ["\n".join(lines[i : i + 7]) for i in range(0, len(lines), 7)] + [None, ""]
+    texts.append(texts[0])
     places = [(d, k, line) for d, t in enumerate(texts) for k, line in enumerate((t or "").split("\n")) if len(line) >= 20]
     component = list(range(len(places)))
     for i, (_, _, one) in enumerate(places):
@@ -41,6 +42,9 @@ def test_equals_all_pairs(spark):
     dropped = {(d, k) for d, k, *_ in expected}
     for d, text in enumerate(texts):
         left = None if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if (d, k) not in dropped)
+        if text and not left.strip():
+            assert d not in cleaned
+            continue
         assert cleaned[d].text == left and cleaned[d].n_chars == (None if left is None else len(left))
     assert {r.doc_id: r.repeated_lines for r in repeats_by_document(docs).collect()} == {
         d: sorted(k for e, k in dropped if e == d) for d in {d for d, _ in dropped}
