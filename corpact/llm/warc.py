@@ -2,11 +2,12 @@
 
 Only headers travel to find equal payloads: they are grouped by payload digest,
 and each copy is joined to the record that keeps the payload.  The archives are
-WARC 1.1 files, read back by the lengths that their headers state.
+gzipped WARC 1.1 files, read back by the lengths that their headers state.
 """
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -98,13 +99,13 @@ def warc_records(pages: DataFrame, min_bytes: int, date: str) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write ``pages`` (page_id unique, url, html) as WARC files under ``folder``, which must not exist.
+    """Write ``pages`` (page_id unique, url, html) as gzipped WARC files under ``folder``, which must not exist.
 
     A null html is an empty payload and a null url leaves out the target URI.
     Spark's writer commits whole files only, so a lost executor leaves none behind.
     """
     records = warc_records(pages, min_bytes, date)
-    records.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    records.write.options(lineSep=RECORD_END, maxRecordsPerFile=RECORDS_PER_FILE, compression="gzip").text(folder)
 
 
 def _fields(block: bytes) -> dict[str, str]:
@@ -137,7 +138,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for fields, http, payload in parse_archive(content.as_py()):
+                for fields, http, payload in parse_archive(gzip.decompress(content.as_py())):
                     row = {
                         "page_id": page(fields["WARC-Record-ID"]),
                         "payload_bytes": int(http["Content-Length"]),
