@@ -19,10 +19,10 @@ from corpact.llm.shingles import MinHash, character_shingles, text_bytes
 from corpact.llm.similar import similar_components, small
 from corpact.llm.store import saved
 
-#: Ten bytes are long enough for unrelated prose to share next to no shingles.
-SHINGLE_BYTES = 10
-#: At 80 % overlap, 10 bands of 4 minima find 99.5 % of the links; at 90 %, all but one in 40,000.
-BANDS, ROWS = 10, 4
+#: Short enough that one changed word leaves most of a line's shingles, and long enough that unrelated prose shares few.
+SHINGLE_BYTES = 7
+#: At 70 % overlap, 24 bands of 4 minima find 99.8 % of the links; at 80 %, all but one in 300,000.
+BANDS, ROWS = 24, 4
 #: Shorter lines, such as headings and list marks, recur without being copies and always stay.
 MIN_CHARS = 20
 
@@ -61,10 +61,10 @@ def packed_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 70, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_id, line, kept_doc_id, kept_line) for each line that repeats an earlier one; lines count from 0.
 
-    Lines repeat each other if their sets of ten-byte shingles overlap by at
+    Lines repeat each other if their sets of seven-byte shingles overlap by at
     least ``percent``, directly or through other lines.  The kept line is the
     first by doc_id and position.  Null and empty texts have no lines.
     """
@@ -85,7 +85,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = MIN_CHAR
     )
 
 
-def repeats_by_document(docs: DataFrame, percent: int = 80, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeats_by_document(docs: DataFrame, percent: int = 70, min_chars: int = MIN_CHARS) -> DataFrame:
     """Per document that has any: its repeated lines, ascending, and the documents that keep them."""
     repeats = repeated_lines(docs, percent, min_chars)
     return repeats.groupBy("doc_id").agg(
@@ -93,7 +93,7 @@ def repeats_by_document(docs: DataFrame, percent: int = 80, min_chars: int = MIN
     )
 
 
-def without_repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, percent: int = 70, min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents without their repeated lines, all other columns as they were but for n_chars.
 
     Documents of which nothing but white space is left are dropped: all they said stands elsewhere.

@@ -93,8 +93,8 @@ def alike_by_rare_shingles(items: DataFrame, texts: DataFrame, shingles: Shingle
 def likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose signatures agree well enough for an overlap of ``percent``.
 
-    Asks for six tenths of the minima to be expected, which is over four standard
-    deviations below for the 40 minima that short texts have.
+    Asks for six tenths of the minima to be expected, which is over five standard
+    deviations below for an overlap of 70 % and the 96 minima that lines have.
     """
     side = lambda n: sketches.select(F.col("id").alias(n), F.col("sketch").alias(f"sketch_{n}"))
 

@@ -6,7 +6,7 @@ from tests.llm.frames import by_id, documents
 
 def grams(line):
     data = line.encode()
-    return {data[i : i + 10] for i in range(len(data) - 9)}
+    return {data[i : i + 7] for i in range(len(data) - 6)}
 
 
 def test_equals_all_pairs(spark):
@@ -28,7 +28,7 @@ def test_equals_all_pairs(spark):
     for i, (_, _, one) in enumerate(places):
         for j in range(i):
             a, b = grams(one), grams(places[j][2])
-            if 100 * len(a & b) >= 80 * len(a | b):
+            if 100 * len(a & b) >= 70 * len(a | b):
                 old, new = component[i], component[j]
                 component = [new if c == old else c for c in component]
     first = {}
@@ -51,6 +51,11 @@ def test_equals_all_pairs(spark):
     }
 
 
+def test_one_changed_word_in_a_short_line(spark):
+    docs = documents(spark, ["All orders placed before noon are shipped on the same day.", "All orders placed before nine are shipped on the same day."])
+    assert [tuple(r) for r in repeated_lines(docs).collect()] == [(1, 0, 0, 0)]
+
+
 def test_no_documents(spark):
     assert repeated_lines(documents(spark, [])).count() == 0
     assert without_repeated_lines(documents(spark, [])).count() == 0
