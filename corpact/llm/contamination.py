@@ -4,7 +4,7 @@ The items form a BM25 inverted index, and every passage of every document
 queries it.  Scores are shares of an item's own score, so 1 means that a passage
 has all of its words.  Block-max WAND retrieves all items above a threshold
 without scoring the others.  An item counts as leaked if the passage also has
-most five-word shingles of both its question and its answer.
+most word shingles of its whole text, or of both its question and its answer.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,17 @@ def sequences(words: list[int], width: int = 5) -> set[tuple[int, ...]]:
     return set(zip(*(words[k:] for k in range(width)), strict=False))
 
 
+def compared_parts(text: str, number: Callable[[list[str]], list[int]]) -> tuple[set[tuple[int, ...]], ...]:
+    """What a passage must have of an item: the shingles of its question, its answer and its whole text.
+
+    They have five words, or fewer in short parts, so that one changed word leaves
+    three quarters of them: single words in short answers, pairs at least elsewhere.
+    """
+    question, answer, whole = (number(WORD.findall(part.lower())) for part in (*question_and_answer(text), text))
+    width = lambda words, least: min(5, max(least, (len(words) + 1) // 5))
+    return sequences(question, width(question, 2)), sequences(answer, width(answer, 1)), sequences(whole, width(whole, 2))
+
+
 class Cursor:
     """A place in one word's postings: items ascending, their scores, and each block's highest score."""
 
@@ -78,7 +89,7 @@ class BenchmarkIndex:
         held = [number(words) for _, _, words in texts]
         self.longest = max(map(len, held), default=1)
         self.longest_chars = max((len(t) for _, t, _ in texts), default=1)
-        self.parts = [tuple(sequences(number(WORD.findall(p.lower()))) for p in question_and_answer(t)) for _, t, _ in texts]
+        self.parts = [compared_parts(t, number) for _, t, _ in texts]
         frequency = Counter(w for words in held for w in set(words))
         mean = sum(map(len, held)) / max(1, len(held))
         postings: list[list[tuple[int, float]]] = [[] for _ in self.numbers]
@@ -152,9 +163,9 @@ class BenchmarkIndex:
                 after = min([c.block_end() for c in here] + [c.item - 1 for c in cursors[len(here) :]]) + 1
             cursors = [c for c in cursors if c.item >= after or c.seek(after)]
 
-    def leaks(self, text: str | None, overlap: float = 0.75) -> dict[int, tuple[float, float, float]]:
-        """By item id: score, and shares of the question's and the answer's shingles, for the items in a whole text."""
-        found: dict[int, tuple[float, float, float]] = {}
+    def leaks(self, text: str | None, overlap: float = 0.75) -> dict[int, tuple[float, float, float, float]]:
+        """By item id: score, and shares of the question, the answer and the item's text, for the items in a whole text."""
+        found: dict[int, tuple[float, float, float, float]] = {}
         text = text or ""
         step = self.longest
         unknown = len(self.numbers)
@@ -168,19 +179,22 @@ class BenchmarkIndex:
                 for item, score in self.search(list(set(own) - {unknown})):
                     there = there or {n: sequences(own, n) for n in range(1, 6)}
                     shares = [len(part & there[len(next(iter(part)))]) / len(part) for part in self.parts[item]]
-                    if min(shares) >= overlap:
+                    question, answer, whole = shares
+                    if max(whole, min(question, answer)) >= overlap:
                         name = self.item_ids[item]
-                        found[name] = max(found.get(name, (0.0, 0.0, 0.0)), (score, *shares))
+                        found[name] = max(found.get(name, (0.0, 0.0, 0.0, 0.0)), (score, *shares))
         return found
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.75) -> DataFrame:
-    """(doc_id, item_id, score, question_share, answer_share) for each benchmark item in each document.
+    """(doc_id, item_id, score, question_share, answer_share, text_share) for each benchmark item in each document.
 
+    An item is there if ``overlap`` of its whole text is, or of both its question
+    and its answer; so a copy may lack a short answer, but not a long one.
     ``benchmark`` has a unique item_id and a text.  Null and empty texts on
     either side match nothing.
     """
-    schema = "doc_id long, item_id long, score double, question_share double, answer_share double"
+    schema = "doc_id long, item_id long, score double, question_share double, answer_share double, text_share double"
     context = docs.sparkSession.sparkContext
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("text is not null")
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))

@@ -61,3 +61,13 @@ def test_long_texts_are_searched_whole(monkeypatch):
         text = sentences(rng, 60)
         assert set(index.leaks(text[:at] + " where does qab zed live? in the xyq house of glass. " + text[at:])) == {7}
         assert not index.leaks(text)
+
+
+def test_finds_copies_with_a_changed_word_or_without_a_short_answer():
+    question = "A ferry leaves the northern harbour every forty minutes and takes a quarter of an hour to reach the island where the old lighthouse keeper lives. "
+    question += "How many crossings can one boat make between breakfast and the evening tide if it never waits for late passengers?"
+    index = BenchmarkIndex([(3, f"{question} It makes eleven full crossings."), (4, "Name the largest moon of the ringed planet. Titan is the largest one.")])
+    assert set(index.leaks(f"{question} It makes twelve full crossings.")) == {3}
+    assert set(index.leaks(question)) == {3}
+    assert set(index.leaks("Name the largest moon of the ringed planet. Titan is the biggest one.")) == {4}
+    assert not index.leaks("Name the largest moon of the ringed planet.")
