@@ -29,8 +29,10 @@ BLOCK = 1 << 20
 SHARD_ROWS = 4_000_000
 #: One trusted document in so many sets the thresholds instead of training the model.
 HELD_OUT = 5
-#: A language with fewer held-out documents uses the threshold of all languages together.
-LEAST_HELD_OUT = 100
+#: With up to so many held-out documents, a language's threshold leaves out only the oddest one.
+FEW_HELD_OUT = 200
+#: Nats a byte by which a language's threshold is raised, divided by the number of its held-out documents.
+MARGIN = 1.0
 
 
 def suffix(gram, n: int):
@@ -188,13 +190,25 @@ def with_cross_entropy(docs: DataFrame, model: DataFrame) -> DataFrame:
     return scores.select("doc_id", F.when(F.col("size") > 0, -F.col("total") / F.col("size")).alias("entropy"))
 
 
+def thresholds(known: DataFrame, quantile: float) -> DataFrame:
+    """(lang, usual) from held-out documents (lang, entropy): the quantile of each language, with a margin.
+
+    A few documents say little about the rest of their language, so the margin
+    widens as their number falls.
+    """
+    shares = [max(0.0, 1 - 1 / n - 1e-9) for n in range(1, FEW_HELD_OUT + 1) if 1 - 1 / n < quantile] + [quantile]
+    own = F.element_at(F.percentile_approx("entropy", shares, 10_000), F.least(F.count("*"), F.lit(len(shares))).cast("int"))
+    return known.groupBy("lang").agg((own + F.lit(MARGIN) / F.count("*")).alias("usual"))
+
+
 def judged_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, accepted) for every document.
 
     ``trusted`` has the doc_ids of trusted documents.  A fifth of them is kept
-    from training: the given quantile of their perplexities in each language is
-    its threshold.  Null languages and rare ones use that of all languages.
-    Documents without text, and all if nothing is trusted, are accepted.
+    from training: the given quantile of their perplexities in each language,
+    with a margin where they are few, is its threshold.  Documents without a
+    language count as one language.  Languages without such documents can't be
+    judged: theirs are accepted, as are documents without text.
     ``doc_id`` must be unique in ``docs``.
     """
     trusted = saved(trusted.select(F.col("doc_id").cast("long").alias("doc_id")).filter("doc_id is not null").distinct(), "trusted-ids")
@@ -202,20 +216,17 @@ def judged_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99
     taught = docs.filter("text != ''").join(small(trusted.filter(~held_out)), "doc_id", "left_semi")
     model = saved(kneser_ney(gram_counts(taught)), "quality-model")
     scores = saved(with_cross_entropy(docs, model).join(docs.select(F.col("doc_id").cast("long"), "lang"), "doc_id"), "quality-entropies")
-    usual = F.percentile_approx("entropy", quantile, 10_000)
     known = scores.join(small(trusted.filter(held_out)), "doc_id", "left_semi").filter("entropy is not null")
     if known.isEmpty() or model.isEmpty():
         none = F.lit(None).cast("double")
         return scores.select("doc_id", "lang", none.alias("perplexity"), none.alias("threshold"), F.lit(True).alias("accepted"))
-    overall = known.agg(usual).first()[0]
-    by_language = known.groupBy("lang").agg(usual.alias("usual"), F.count("*").alias("held")).filter(F.col("held") >= LEAST_HELD_OUT)
-    limit = F.coalesce("usual", F.lit(overall))
-    return scores.join(by_language, "lang", "left").select(
+    usual = saved(thresholds(known, quantile).withColumnRenamed("lang", "known_lang"), "quality-thresholds")
+    return scores.join(small(usual), F.col("lang").eqNullSafe(F.col("known_lang")), "left").select(
         "doc_id",
         "lang",
         F.exp("entropy").alias("perplexity"),
-        F.exp(limit).alias("threshold"),
-        F.coalesce(F.col("entropy") <= limit, F.lit(True)).alias("accepted"),
+        F.exp("usual").alias("threshold"),
+        F.coalesce(F.col("entropy") <= F.col("usual"), F.lit(True)).alias("accepted"),
     )
 
 

@@ -72,6 +72,20 @@ def test_rejects_junk_and_keeps_prose(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, r in rows.items() if r.accepted}
 
 
+def test_languages_with_little_or_no_trusted_text(spark):
+    rng = random.Random(4)
+    syllables = {"en": ["the", "ing", "er", "wh", "an"], "fi": ["kä", "yö", "lla", "tu"], "hu": ["sz", "ő", "gy", "ek"]}
+    langs = ["en"] * 200 + ["fi"] * 60 + ["hu"] * 20
+    texts = [prose(rng, syllables[lang], 60) for lang in langs]
+    junk = range(250, 260)
+    for i in junk:
+        texts[i] = texts[i].upper().replace(" ", "!! ")
+    docs = documents(spark, texts, langs)
+    rows = by_id(judged_documents(docs, docs.filter("doc_id < 225")))
+    assert all(rows[i].accepted for i in range(225, 250)) and not any(rows[i].accepted for i in junk)
+    assert all(rows[i].accepted and rows[i].threshold is None for i in range(260, 280))
+
+
 def test_nothing_trusted(spark):
     docs = documents(spark, ["some words", None])
     assert all(r.accepted for r in judged_documents(docs, docs.limit(0)).collect())
