@@ -29,6 +29,8 @@ BLOCK = 1 << 20
 SHARD_ROWS = 4_000_000
 #: One trusted document in so many sets the thresholds instead of training the model.
 HELD_OUT = 5
+#: Share of trusted text to accept: the few good documents beyond it read like most of the junk that would pass with them.
+QUANTILE = 0.99
 #: With up to so many held-out documents, a language's threshold leaves out only the oddest one.
 FEW_HELD_OUT = 200
 #: Nats a byte by which a language's threshold is raised, divided by the number of its held-out documents.
@@ -190,7 +192,7 @@ def with_cross_entropy(docs: DataFrame, model: DataFrame) -> DataFrame:
     return scores.select("doc_id", F.when(F.col("size") > 0, -F.col("total") / F.col("size")).alias("entropy"))
 
 
-def thresholds(known: DataFrame, quantile: float) -> DataFrame:
+def thresholds(known: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """(lang, usual) from held-out documents (lang, entropy): the quantile of each language, with a margin.
 
     A few documents say little about the rest of their language, so the margin
@@ -201,7 +203,7 @@ def thresholds(known: DataFrame, quantile: float) -> DataFrame:
     return known.groupBy("lang").agg((own + F.lit(MARGIN) / F.count("*")).alias("usual"))
 
 
-def judged_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
+def judged_documents(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, accepted) for every document.
 
     ``trusted`` has the doc_ids of trusted documents.  A fifth of them is kept
@@ -230,7 +232,7 @@ def judged_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99
     )
 
 
-def without_poor_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
+def without_poor_documents(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """The accepted documents, all columns as they were."""
     rejected = saved(judged_documents(docs, trusted, quantile).filter("not accepted").select("doc_id"), "rejected-documents")
     return docs.join(small(rejected), "doc_id", "left_anti").select(*docs.columns)

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from corpact.llm import quality
-from corpact.llm.quality import ORDER, gram_counts, judged_documents, kneser_ney, with_cross_entropy, without_poor_documents
+from corpact.llm.quality import ORDER, gram_counts, judged_documents, kneser_ney, thresholds, with_cross_entropy, without_poor_documents
 from tests.llm.frames import by_id, documents
 
 
@@ -72,6 +72,13 @@ def test_rejects_junk_and_keeps_prose(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, r in rows.items() if r.accepted}
 
 
+def test_a_few_odd_trusted_documents_do_not_set_the_threshold(spark):
+    entropies = [1.5 + i / 10_000 for i in range(298)] + [4.0, 5.0]
+    known = spark.createDataFrame([("en", e) for e in entropies] + [("fr", e) for e in (1.4, 1.5, 6.0)], "lang string, entropy double")
+    found = {r.lang: r.usual for r in thresholds(known).collect()}
+    assert found == {"en": pytest.approx(1.5296 + 1 / 300), "fr": pytest.approx(1.5 + 1 / 3)}
+
+
 def test_languages_with_little_or_no_trusted_text(spark):
     rng = random.Random(4)
     syllables = {"en": ["the", "ing", "er", "wh", "an"], "fi": ["kä", "yö", "lla", "tu"], "hu": ["sz", "ő", "gy", "ek"]}
