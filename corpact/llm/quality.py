@@ -167,7 +167,7 @@ def load_shard(model: DataFrame, number: int, shards: int) -> Shard:
 
 
 def with_cross_entropy(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """(doc_id, entropy): mean negative log probability of each whole text's bytes; null without text."""
+    """(doc_id, entropy) for each doc_id: mean negative log probability of its whole text's bytes; null without text."""
     shards = max(1, -(-model.count() // SHARD_ROWS))
     context, parts = docs.sparkSession.sparkContext, []
     for number in range(shards):
@@ -187,8 +187,8 @@ def with_cross_entropy(docs: DataFrame, model: DataFrame) -> DataFrame:
     scores = parts[0]
     for part in parts[1:]:
         scores = scores.union(part)
-    if shards > 1:
-        scores = scores.groupBy("doc_id").agg(F.sum("total").alias("total"), F.first("size").alias("size"))
+    # Every shard gives the whole size, and so does every copy of a repeated row.
+    scores = scores.groupBy("doc_id").agg(F.sum("total").alias("total"), (F.sum("size") / shards).alias("size"))
     return scores.select("doc_id", F.when(F.col("size") > 0, -F.col("total") / F.col("size")).alias("entropy"))
 
 

@@ -55,6 +55,8 @@ def test_probabilities_equal_the_definition(spark, monkeypatch, shard_rows):
         logs = [math.log(p(data[k : k + ORDER])) for k in range(len(data) - ORDER + 1)]
         assert rows[i].entropy == pytest.approx(-sum(logs) / len(logs))
     assert rows[3].entropy is None and rows[4].entropy is None
+    repeated = by_id(with_cross_entropy(documents(spark, asked[:1]).union(documents(spark, asked[:1])), model))
+    assert repeated[0].entropy == pytest.approx(rows[0].entropy)
 
 
 def test_rejects_junk_and_keeps_prose(spark):
