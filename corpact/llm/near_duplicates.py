@@ -51,21 +51,23 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the group)
     and kept, which is true for that document.  ``doc_id`` must be unique.
     A-Z match in lower case; a shorter text is one shingle.  Null, empty and
-    blank texts stay alone.
+    blank texts stay alone.  So do documents without a doc_id, which nothing could
+    refer to: they have no component and are kept.
     """
     signed = saved(signatures(docs), "near-duplicate-signatures")
-    distinct = signed.filter("digest is not null").groupBy("digest").agg(F.min(F.struct("id", "bands", "sketch")).alias("first"))
+    distinct = signed.filter("digest is not null and id is not null").groupBy("digest").agg(F.min(F.struct("id", "bands", "sketch")).alias("first"))
     firsts = saved(distinct.select("digest", "first.*"), "near-duplicate-sets")
     groups = similar_components(firsts, docs.select(F.col("doc_id").cast("long").alias("id"), "text"), word_shingles, percent)
     sets = firsts.join(groups, firsts["id"] == groups["node"], "left").select("digest", F.coalesce("component", "id").alias("component"))
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return signed.join(sets, "digest", "left").select(
         F.col("id").alias("doc_id"),
         "n_shingles",
-        F.coalesce("component", "id").alias("component_id"),
-        (F.coalesce("component", "id") == F.col("id")).alias("kept"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("id")).alias("kept"),
     )
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The documents with one of each near-duplicate group left, all columns as they were."""
-    return docs.join(near_duplicates(docs, percent).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(near_duplicates(docs, percent).filter("not kept").select("doc_id"), "doc_id", "left_anti")

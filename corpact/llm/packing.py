@@ -241,7 +241,15 @@ def pack_sequences(pieces: DataFrame, size: int, epochs: int = 2, per_island: in
 def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048) -> DataFrame:
     """Tokenize, cut and pack whole documents: one row per piece with its place in a sequence.
 
-    ``doc_id`` must be unique.  An empty table gives an empty result.
+    ``doc_id`` must be unique where there is one; documents without are packed
+    too.  An empty table gives an empty result.
     """
-    pieces = saved(tokenized_pieces(docs, tokenizer_file, size), "packing-pieces")
-    return pieces.join(pack_sequences(pieces, size), ["doc_id", "piece"])
+    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    pieces = saved(tokenized_pieces(docs, tokenizer_file, size).withColumn("nameless", nameless), "packing-pieces")
+    # Pieces without a doc_id go by their row's number and a negative piece, which no other piece has.
+    key = F.coalesce("doc_id", "nameless").alias("key")
+    part = F.when(F.col("doc_id").isNull(), -1 - F.col("piece")).otherwise(F.col("piece")).alias("part")
+    keyed = pieces.select(key, part, "*").drop("nameless")
+    packed = pack_sequences(keyed.select(F.col("key").alias("doc_id"), F.col("part").alias("piece"), "length"), size)
+    placed = packed.select(F.col("doc_id").alias("key"), F.col("piece").alias("part"), "sequence_id", "offset")
+    return keyed.join(placed, ["key", "part"]).drop("key", "part")

@@ -51,6 +51,15 @@ def test_equals_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+def test_documents_without_id_are_kept_and_hide_no_copies(spark):
+    text = "the same seven words in every text"
+    docs = documents(spark, [text, text, "something else"])
+    docs = docs.union(docs.limit(1).selectExpr("cast(null as long)", "text", "lang", "source", "n_chars"))
+    found = {tuple(r) for r in near_duplicates(docs).select("doc_id", "component_id", "kept").collect()}
+    assert found == {(0, 0, True), (1, 0, False), (2, 2, True), (None, None, True)}
+    assert {r.doc_id for r in without_near_duplicates(docs).collect()} == {0, 2, None}
+
+
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 

@@ -33,6 +33,14 @@ def test_pieces_rebuild_the_documents(spark):
     assert pack_documents(documents(spark, []), TOKENIZER).count() == 0
 
 
+def test_documents_without_id_are_packed(spark):
+    docs = documents(spark, ["to be or not", "long " * 100, "long " * 100])
+    docs = docs.selectExpr("nullif(nullif(doc_id, 1), 2) as doc_id", "text")
+    rows = pack_documents(docs, TOKENIZER, size=64).collect()
+    assert sorted((r.doc_id is None, r.piece) for r in rows) == [(False, 0), (True, 0), (True, 0), (True, 1), (True, 1)]
+    assert_gapless(rows, 64)
+
+
 def assert_gapless(rows, size):
     sequences = {}
     for r in rows:
