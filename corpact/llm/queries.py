@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpact.llm import contamination, language, lines, packing, pii, quality, tokens, top_products, warc
+from corpact.llm import contamination, fill_middle, language, language_model, lines, packing, pii, quality, resampling, tokens, top_products, warc
 from corpact.llm import near_duplicates as near
 from corpact.session import work_folder
 
@@ -76,3 +76,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in any document."""
     return contamination.benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a language model of six sevenths of the corpus."""
+    part = F.crc32(F.col("doc_id").cast("string")) % 7
+    return language_model.scored_documents(_table(spark, folder, "documents"), held_out=part == 2)
+
+
+def documents_like_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn towards the word use of the benchmark texts."""
+    return resampling.resampled(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged to fill in its middle, as digests, with the text rebuilt."""
+    return fill_middle.infill_report(_table(spark, folder, "documents"))
