@@ -1,58 +1,98 @@
 """Remove repeated and nearly repeated lines from a corpus, keeping one of each.
 
-Equal lines collapse first.  Distinct lines are signed by MinHash over
-character shingles; lines that share a band are compared exactly, and similar
-ones form components, of which the first line in the corpus stays.
+Lines are signed by MinHash over character shingles; lines that share a band are
+compared exactly, and similar ones form components, of which the first line in
+the corpus stays.  Equal lines are one line throughout.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpact.llm.shingles import MinHash, character_shingles, text_bytes
-from corpact.llm.similar import similar_components, small
+from corpact.llm.components import connected_components
+from corpact.llm.shingles import MinHash, character_shingles, text_bytes, texts_of
+from corpact.llm.similar import SMALL_BUCKET, confirmed, likely, pairs_in_small_buckets, picked, small
 from corpact.llm.store import saved
 
 #: Short enough that one changed word leaves most of a line's shingles, and long enough that unrelated prose shares few.
 SHINGLE_BYTES = 7
 #: At 70 % overlap, 24 bands of 4 minima find 99.8 % of the links; at 80 %, all but one in 300,000.
 BANDS, ROWS = 24, 4
-#: Shorter lines, such as headings and list marks, recur without being copies and always stay.
+#: Shorter lines, such as headings, are often alike without being copies: only equal ones repeat each other.
 MIN_CHARS = 20
+#: Lines of a large bucket that one task compares with as many others.
+BLOCK_LINES = 512
+WORDED = r"[\p{L}\p{N}]"
 
 
-def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(id, doc_id, line, text) of each line of at least ``min_chars`` characters; equal lines have equal ids."""
-    each = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return each.filter(F.length("text") >= min_chars).select(F.xxhash64("text").alias("id"), "doc_id", "line", "text")
+def placed_lines(docs: DataFrame) -> DataFrame:
+    """(id, doc_id, doc, line, text) of each line that holds a letter or digit; equal lines have equal ids.
+
+    ``doc`` tells apart texts that share a ``doc_id``.
+    """
+    doc = F.xxhash64("doc_id", "text").alias("doc")
+    each = docs.select(F.col("doc_id").cast("long").alias("doc_id"), doc, F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    return each.filter(F.col("text").rlike(WORDED)).select(F.xxhash64("text").alias("id"), "doc_id", "doc", "line", "text")
 
 
-def signed_lines(lines: DataFrame) -> DataFrame:
-    """(id, doc_id, line, bands, sketch): within an Arrow batch, only the first of equal lines is signed."""
-    arrow = pa.schema([("id", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32()), ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())])
+def band_rows(lines: DataFrame) -> DataFrame:
+    """(bucket, id) for each band of each line (id, text); equal lines of an Arrow batch are signed once."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minima = MinHash(BANDS, ROWS)
         for batch in batches:
-            if not len(batch):
+            ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            if len(ids):
+                signatures = minima.text_signatures(*packed_texts(batch.column(1).take(pa.array(first))), SHINGLE_BYTES)
+                keys = minima.band_keys(signatures).ravel()
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.repeat(ids, BANDS))], ["bucket", "id"])
+
+    return lines.select("id", "text").mapInArrow(signed, "bucket long, id long")
+
+
+def shared_buckets(rows: DataFrame) -> DataFrame:
+    """(bucket, id, n) of all buckets that hold several ids; n counts the rows of each.
+
+    Sorted rows stream past, so a bucket of any size needs no memory.
+    """
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, before = [np.zeros(0, np.int64)] * 3, None
+        for batch in chain(batches, [None]):
+            new = [c.to_numpy() for c in batch.columns] + [np.ones(len(batch), np.int64)] if batch else [np.zeros(0, np.int64)] * 3
+            bucket, item, n = (np.concatenate(pair) for pair in zip(held, new, strict=True))
+            if not len(bucket):
                 continue
-            _, first = np.unique(batch.column(0).to_numpy(), return_index=True)
-            first.sort()
-            signatures = minima.text_signatures(*packed_texts(batch.column(3).take(pa.array(first))), SHINGLE_BYTES)
-            is_first = np.zeros(len(batch), dtype=bool)
-            is_first[first] = True
-            offsets = np.concatenate(([0], np.cumsum(is_first * BANDS))).astype(np.int32)
-            bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(minima.band_keys(signatures).ravel()))
-            sketch = minima.sketches(signatures).take(pa.array(np.cumsum(is_first) - 1, mask=~is_first))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], bands, sketch], schema=arrow)
+            first = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (item[1:] != item[:-1])))
+            bucket, item, n = bucket[first], item[first], np.add.reduceat(n, first)
+            same = np.concatenate(([before is not None and bucket[0] == before], bucket[1:] == bucket[:-1], [False]))
+            done = len(bucket) - 1 if batch else len(bucket)  # the last id may go on in the next batch
+            found = np.flatnonzero((same[:-1] | same[1:])[:done])
+            yield pa.RecordBatch.from_arrays([pa.array(c[found]) for c in (bucket, item, n)], ["bucket", "id", "n"])
+            before = bucket[done - 1] if done else before
+            held = [c[done:] for c in (bucket, item, n)]
+
+    return rows.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(shared, "bucket long, id long, n long")
 
-    return lines.mapInArrow(signed, "id long, doc_id long, line int, bands array<long>, sketch binary")
+
+def sketches(lines: DataFrame) -> DataFrame:
+    """(id, sketch) of lines (id, text): the low bytes of their minima."""
+
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        minima = MinHash(BANDS, ROWS)
+        for batch in batches:
+            if len(batch):
+                signatures = minima.text_signatures(*packed_texts(batch.column(1)), SHINGLE_BYTES)
+                yield pa.RecordBatch.from_arrays([batch.column(0), minima.sketches(signatures)], ["id", "sketch"])
+
+    return lines.mapInArrow(sketched, "id long, sketch binary")
 
 
 def packed_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,27 +101,107 @@ def packed_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def repeated_lines(docs: DataFrame, percent: int = 70, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_id, line, kept_doc_id, kept_line) for each line that repeats an earlier one; lines count from 0.
+def line_groups(lines: DataFrame, percent: int) -> DataFrame:
+    """(node, component) for all lines (id, text) that overlap with others by at least ``percent``.
 
-    Lines repeat each other if their sets of seven-byte shingles overlap by at
-    least ``percent``, directly or through other lines.  The kept line is the
-    first by doc_id and position.  Null and empty texts have no lines.
+    The lines of a bucket are first compared with the one that recurs most, from
+    which near copies mostly stem.  Only buckets that still hold lines apart are
+    searched for links between any two.
+    """
+    members = saved(shared_buckets(band_rows(lines)), "line-buckets")
+    texts = picked(lines, saved(members.select("id").distinct(), "line-ids"))
+    signed = saved(sketches(texts), "line-sketches")
+    shingles = partial(character_shingles, width=SHINGLE_BYTES)
+    pivots = members.groupBy("bucket").agg(F.max_by("id", F.struct("n", "id")).alias("pivot"))
+    pairs = members.join(pivots, "bucket").filter("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+    links = saved(confirmed(saved(likely(pairs, signed, percent), "line-pairs"), texts, shingles, percent), "line-links")
+    groups = connected_components(links)
+    apart = saved(unsettled(members, groups), "line-buckets")
+    near = saved(likely(pairs_in_small_buckets(apart).distinct(), signed, percent), "line-pairs")
+    more = confirmed(near, texts, shingles, percent).union(linked_in_blocks(apart.filter(F.col("items") > SMALL_BUCKET), texts, percent))
+    more = saved(more, "line-links")
+    return groups if more.isEmpty() else connected_components(links.union(more))
+
+
+def common_shingles(texts: pa.Array, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes of all shingle sets, and what each of the texts numbered ``one`` has in common with each of ``other``."""
+    sets = [np.unique(character_shingles(t, SHINGLE_BYTES)) for t in texts_of(texts)]
+    sizes = np.array([len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    shared = holders[column] > 1
+    owner, column = owner[shared], (np.cumsum(holders > 1) - 1)[column[shared]]
+    common = np.zeros((len(one), len(other)), np.float32)
+    for at in range(0, int(column.max(initial=-1)) + 1, 4096):
+        part = (column >= at) & (column < at + 4096)
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[part], column[part] - at] = 1
+        common += held[one] @ held[other].T
+    return sizes, common
+
+
+def linked_in_blocks(apart: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all lines of a bucket which overlap by at least ``percent``.
+
+    ``apart`` has (bucket, id, component, items).  A bucket falls into blocks of
+    some BLOCK_LINES lines, and each task compares two blocks by one matrix
+    product.  Only as many pairs become rows as it takes to connect the lines.
+    """
+
+    def connected(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, component, own = (table.column(c).to_numpy() for c in ("id", "component", "own"))
+        one, other = (np.flatnonzero(own == k.as_py()) for k in key[1:])
+        if not len(one) or not len(other):
+            return pa.table({"a": ids[:0], "b": ids[:0]})
+        sizes, common = common_shingles(table.column("text").chunk(0), one, other)
+        union = sizes[one][:, None] + sizes[other] - common
+        i, j = np.nonzero((100 * common >= percent * union) & (component[one][:, None] != component[other]))
+        i, j, least = one[i], other[j], np.arange(len(ids))
+        while True:  # every line takes the smallest number among those it is linked to
+            before = least.copy()
+            np.minimum.at(least, i, before[j])
+            np.minimum.at(least, j, before[i])
+            if (least == before).all():
+                break
+        moved = np.flatnonzero(least != np.arange(len(ids)))
+        return pa.table({"a": ids[moved], "b": ids[least[moved]]})
+
+    blocks = F.ceil(F.col("items") / BLOCK_LINES).cast("int")
+    rows = apart.join(texts, "id").select("bucket", "id", "component", "text", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"))
+    met = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    keyed = met.select("bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "id", "component", "own", "text")
+    return keyed.groupBy("bucket", "one", "two").applyInArrow(connected, "a long, b long")
+
+
+def unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(bucket, id, component, items) of buckets of more than two lines that hold several components."""
+    placed = members.join(groups, members["id"] == groups["node"], "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    parts = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("items"))
+    return placed.join(parts.filter("least < most and items > 2").select("bucket", "items"), "bucket")
+
+
+def repeated_lines(docs: DataFrame, percent: int = 70, min_chars: int = MIN_CHARS) -> DataFrame:
+    """(doc_id, doc, line, kept_doc_id, kept_line) for each line that repeats an earlier one; lines count from 0.
+
+    Lines of at least ``min_chars`` characters repeat each other if their sets of
+    seven-byte shingles overlap by at least ``percent``, directly or through other
+    lines; shorter ones only if they are equal.  Lines without letters and digits
+    don't count.  The kept line is the first by doc_id and position.  Null and
+    empty texts have no lines.  Rows with equal doc_id and text are one document;
+    ``doc`` tells different texts of one doc_id apart.
     """
     if min_chars < SHINGLE_BYTES:
         raise ValueError(f"min_chars must be at least {SHINGLE_BYTES}")
-    lines = long_lines(docs, min_chars)
-    signed = saved(signed_lines(lines), "line-signatures")
-    banded = signed.filter("sketch is not null").select("id", "bands", "sketch")
-    shingles = partial(character_shingles, width=SHINGLE_BYTES)
-    groups = saved(similar_components(banded, lines.select("id", "text"), shingles, percent), "line-groups")
-    placed = signed.join(small(groups), signed["id"] == groups["node"], "left").select(
-        F.coalesce("component", "id").alias("component"), "doc_id", "line"
+    lines = placed_lines(docs)
+    groups = saved(line_groups(lines.filter(F.length("text") >= min_chars).select("id", "text"), percent), "line-groups")
+    placed = lines.join(small(groups), lines["id"] == groups["node"], "left").select(
+        F.coalesce("component", "id").alias("component"), F.struct("doc_id", "doc", "line").alias("place")
     )
-    kept = placed.groupBy("component").agg(F.min(F.struct("doc_id", "line")).alias("kept"), F.count("*").alias("copies"))
-    kept = saved(kept.filter("copies > 1").select("component", "kept"), "kept-lines")
-    return placed.join(small(kept), "component").filter(F.struct("doc_id", "line") != F.col("kept")).select(
-        "doc_id", "line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line")
+    kept = placed.groupBy("component").agg(F.min("place").alias("kept"), F.max("place").alias("last")).filter("kept != last")
+    kept = saved(kept.select("component", "kept"), "kept-lines")
+    return placed.join(small(kept), "component").filter("place != kept").select(
+        "place.*", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line")
     )
 
 
@@ -89,22 +209,22 @@ def repeats_by_document(docs: DataFrame, percent: int = 70, min_chars: int = MIN
     """Per document that has any: its repeated lines, ascending, and the documents that keep them."""
     repeats = repeated_lines(docs, percent, min_chars)
     return repeats.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list("line")).alias("repeated_lines"), F.sort_array(F.collect_set("kept_doc_id")).alias("kept_in")
+        F.sort_array(F.collect_set("line")).alias("repeated_lines"), F.sort_array(F.collect_set("kept_doc_id")).alias("kept_in")
     )
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 70, min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents without their repeated lines, all other columns as they were but for n_chars.
 
-    Documents of which nothing but white space is left are dropped: all they said stands elsewhere.
+    Documents that are left without letters and digits are dropped: all they said stands elsewhere.
     ``n_chars``, where there is one, follows the new text.
     """
-    repeats = repeated_lines(docs, percent, min_chars).groupBy("doc_id").agg(F.collect_set("line").alias("_dropped"))
-    marked = docs.join(repeats, "doc_id", "left")
-    lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    emptied = F.col("_dropped").isNotNull() & ~F.col("text").rlike(r"\S")
-    changed = marked.withColumn("text", text).filter(~emptied).drop("_dropped")
+    repeats = repeated_lines(docs, percent, min_chars).groupBy("doc").agg(F.collect_set("line").alias("dropped"))
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.struct(*docs.columns).alias("row")).join(repeats, "doc", "left")
+    lines = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("dropped", i))
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(lines, "\n"))
+    left = rows.withColumn("text", text).filter(F.col("dropped").isNull() | F.col("text").rlike(WORDED))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return left.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -107,6 +107,14 @@ def likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sketch_a", "sketch_b").mapInArrow(agreeing, "a long, b long")
 
 
+def pairs_in_small_buckets(apart: DataFrame) -> DataFrame:
+    """All pairs (a, b) in different components of the small buckets in ``apart`` (bucket, id, component, items)."""
+    few = apart.filter(F.col("items") <= SMALL_BUCKET)
+    other = few.select("bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
+    pairs = few.join(other, "bucket").filter("component < other_component")
+    return pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
+
+
 def similar_components(signed: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
     """Group items whose sets overlap by at least ``percent``: (node, component) for all that have a partner.
 
@@ -129,9 +137,7 @@ def similar_components(signed: DataFrame, texts: DataFrame, shingles: Shingler,
     parts = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("items"))
     split = saved(parts.filter("least < most and items > 2").select("bucket", "items"), "similar-buckets")
     apart = saved(placed.join(small(split), "bucket"), "similar-unsettled")
-    few = apart.filter(F.col("items") <= SMALL_BUCKET)
-    other = few.select("bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    near = few.join(other, "bucket").filter("component < other_component").select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
+    near = pairs_in_small_buckets(apart)
     many = saved(apart.filter(F.col("items") > SMALL_BUCKET).select("id", "component").distinct(), "similar-unsettled")
     near = near.union(alike_by_rare_shingles(many, texts, shingles, percent)).distinct()
     more = saved(likely(near.join(pairs, ["a", "b"], "left_anti"), sketches, percent), "similar-pairs")

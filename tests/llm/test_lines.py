@@ -1,4 +1,7 @@
 import random
+import re
+
+from pyspark.sql import functions as F
 
 from corpact.llm.lines import repeated_lines, repeats_by_document, without_repeated_lines
 from tests.llm.frames import by_id, documents
@@ -23,12 +26,12 @@ def test_equals_all_pairs(spark):
     rng.shuffle(lines)
     texts = ["\n".join(lines[i : i + 7]) for i in range(0, len(lines), 7)] + [None, ""]
     texts.append(texts[0])
-    places = [(d, k, line) for d, t in enumerate(texts) for k, line in enumerate((t or "").split("\n")) if len(line) >= 20]
+    places = [(d, k, line) for d, t in enumerate(texts) for k, line in enumerate((t or "").split("\n")) if re.search(r"\w", line)]
     component = list(range(len(places)))
     for i, (_, _, one) in enumerate(places):
         for j in range(i):
             a, b = grams(one), grams(places[j][2])
-            if 100 * len(a & b) >= 70 * len(a | b):
+            if one == places[j][2] or min(len(one), len(places[j][2])) >= 20 and 100 * len(a & b) >= 70 * len(a | b):
                 old, new = component[i], component[j]
                 component = [new if c == old else c for c in component]
     first = {}
@@ -36,13 +39,13 @@ def test_equals_all_pairs(spark):
         first.setdefault(c, place[:2])
     expected = {(d, k, *first[c]) for c, (d, k, _) in zip(component, places, strict=True) if first[c] != (d, k)}
     docs = documents(spark, texts)
-    found = {tuple(r) for r in repeated_lines(docs).collect()}
+    found = {tuple(r) for r in repeated_lines(docs).drop("doc").collect()}
     assert found == expected
     cleaned = by_id(without_repeated_lines(docs))
     dropped = {(d, k) for d, k, *_ in expected}
     for d, text in enumerate(texts):
         left = None if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if (d, k) not in dropped)
-        if text and not left.strip():
+        if any(e == d for e, _ in dropped) and not re.search(r"\w", left):
             assert d not in cleaned
             continue
         assert cleaned[d].text == left and cleaned[d].n_chars == (None if left is None else len(left))
@@ -53,9 +56,18 @@ def test_equals_all_pairs(spark):
 
 def test_one_changed_word_in_a_short_line(spark):
     docs = documents(spark, ["All orders placed before noon are shipped on the same day.", "All orders placed before nine are shipped on the same day."])
-    assert [tuple(r) for r in repeated_lines(docs).collect()] == [(1, 0, 0, 0)]
+    assert [tuple(r) for r in repeated_lines(docs).drop("doc").collect()] == [(1, 0, 0, 0)]
 
 
 def test_no_documents(spark):
     assert repeated_lines(documents(spark, [])).count() == 0
     assert without_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_odd_rows(spark):
+    first, second = "The first text says something.", "The second one says other things."
+    docs = documents(spark, {1: f"{first}\n***\n{second}", 2: f"{second}\nMore.\n***"}).withColumn("dropped", F.lit("clash"))
+    docs = docs.union(docs).union(docs.filter("doc_id = 2").withColumn("doc_id", F.lit(1))).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    left = {(r.doc_id, r.text, r.dropped) for r in without_repeated_lines(docs).collect()}
+    assert sorted(line for _, text, _ in left for line in text.split("\n") if line != "***") == sorted([first, second, "More."])
+    assert {dropped for _, _, dropped in left} == {"clash"}
