@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -60,26 +59,30 @@ def band_rows(lines: DataFrame) -> DataFrame:
 def shared_buckets(rows: DataFrame) -> DataFrame:
     """(bucket, id, n) of all buckets that hold several ids; n counts the rows of each.
 
-    Sorted rows stream past, so a bucket of any size needs no memory.
+    Rows stream past by bucket, so one of any size needs no memory.
     """
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, before = [np.zeros(0, np.int64)] * 3, None
-        for batch in chain(batches, [None]):
-            new = [c.to_numpy() for c in batch.columns] + [np.ones(len(batch), np.int64)] if batch else [np.zeros(0, np.int64)] * 3
+        held, known = [np.zeros(0, np.int64)] * 3, None  # the last id, if alone so far, and the last bucket, if it holds several
+        for batch in batches:
+            new = [*(c.to_numpy() for c in batch.columns), np.ones(len(batch), np.int64)]
             bucket, item, n = (np.concatenate(pair) for pair in zip(held, new, strict=True))
             if not len(bucket):
                 continue
+            again = bucket[1:] == bucket[:-1]
+            near = np.flatnonzero(np.append(bucket[0] == known, again) | np.append(again, True))
+            near = near[np.lexsort((item[near], bucket[near]))]
+            bucket, item, n = bucket[near], item[near], n[near]
             first = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (item[1:] != item[:-1])))
             bucket, item, n = bucket[first], item[first], np.add.reduceat(n, first)
-            same = np.concatenate(([before is not None and bucket[0] == before], bucket[1:] == bucket[:-1], [False]))
-            done = len(bucket) - 1 if batch else len(bucket)  # the last id may go on in the next batch
-            found = np.flatnonzero((same[:-1] | same[1:])[:done])
-            yield pa.RecordBatch.from_arrays([pa.array(c[found]) for c in (bucket, item, n)], ["bucket", "id", "n"])
-            before = bucket[done - 1] if done else before
-            held = [c[done:] for c in (bucket, item, n)]
-
-    return rows.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(shared, "bucket long, id long, n long")
+            same = np.concatenate(([bucket[0] == known], bucket[1:] == bucket[:-1], [False]))
+            several = same[:-1] | same[1:]
+            yield pa.RecordBatch.from_arrays([pa.array(c[several]) for c in (bucket, item, n)], ["bucket", "id", "n"])
+            known = bucket[-1] if several[-1] else None
+            held = [c[len(c) - (not several[-1]) :] for c in (bucket, item, n)]
+
+    found = rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(shared, "bucket long, id long, n long")
+    return found.groupBy("bucket", "id").agg(F.sum("n").alias("n"))
 
 
 def sketches(lines: DataFrame) -> DataFrame:

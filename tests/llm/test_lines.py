@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from corpact.llm.lines import repeated_lines, repeats_by_document, without_repeated_lines
+from corpact.llm.lines import repeated_lines, repeats_by_document, shared_buckets, without_repeated_lines
 from tests.llm.frames import by_id, documents
 
 
@@ -71,3 +71,15 @@ def test_odd_rows(spark):
     left = {(r.doc_id, r.text, r.dropped) for r in without_repeated_lines(docs).collect()}
     assert sorted(line for _, text, _ in left for line in text.split("\n") if line != "***") == sorted([first, second, "More."])
     assert {dropped for _, _, dropped in left} == {"clash"}
+
+
+def test_shared_buckets_across_batches(spark):
+    rng = random.Random(4)
+    rows = [(b, rng.randrange(2 if b % 2 else 50)) for b in range(40) for _ in range(rng.randrange(1, 9))] + [(99, i % 70) for i in range(400)]
+    ids = {b: {i for c, i in rows if c == b} for b, _ in rows}
+    expected = {(b, i, rows.count((b, i))) for b, i in rows if len(ids[b]) > 1}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert {tuple(r) for r in shared_buckets(spark.createDataFrame(rows, "bucket long, id long")).collect()} == expected
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
