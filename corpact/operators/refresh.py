@@ -45,14 +45,18 @@ def _store_shape(df: DataFrame, side: int) -> DataFrame:
     return df.select(*cols, F.lit(side).alias("side"))
 
 
-def stacked_records(parsed_stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def stacked_records(parsed_stored: DataFrame, incoming: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Both sides in store shape with ``side`` and per-ticker ``in_stored``/``in_incoming``.
 
     The per-ticker side flags come from an aggregate over distinct tickers,
-    joined back on ticker (one small row per ticker).
+    joined back on ticker (one small row per ticker).  Tickers of ``known``
+    count as stored even without rows.
     """
     rows = _store_shape(incoming, INCOMING).unionByName(_store_shape(parsed_stored, STORED))
-    sides = rows.groupBy("ticker").agg(
+    seen = rows.select("ticker", "side")
+    if known is not None:
+        seen = seen.unionByName(known.select("ticker", F.lit(STORED).alias("side")))
+    sides = seen.groupBy("ticker").agg(
         F.max(F.col("side") == STORED).alias("in_stored"),
         F.max(F.col("side") == INCOMING).alias("in_incoming"),
     )
@@ -63,19 +67,20 @@ def _last_non_null(c: str, order: Column) -> Column:
     return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c)
 
 
-def refresh_actions(parsed_stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def refresh_actions(parsed_stored: DataFrame, incoming: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """The record store after merging the snapshot ``incoming`` into ``parsed_stored``.
 
     ``parsed_stored`` is :func:`corpact.operators.records.parse_action_records`
     output; ``incoming`` is the vendor snapshot.  Output columns follow
     :data:`corpact.sources.schemas.STORE_COLUMNS`, plus ``merged`` telling
-    whether the ticker was merged (both sides) or passed through.
+    whether the ticker was merged (both sides) or passed through.  Tickers of
+    ``known`` were stored before and are merged even if no row of theirs is left.
 
     One aggregate does both: rows of merged tickers group by ex-date, while a
     passed-through row is a group of its own (keyed by its side and seq), so
     its values come out unchanged.
     """
-    stacked = stacked_records(parsed_stored, incoming)
+    stacked = stacked_records(parsed_stored, incoming, known)
     both = F.col("in_stored") & F.col("in_incoming")
     kept = stacked.where(~both | F.col("ex_date").isNotNull())
     order = F.struct("side", "seq")

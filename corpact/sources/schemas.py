@@ -47,6 +47,7 @@ TABLES = {
     "check_log": CHECK_LOG,
     "fetch_failures": FETCH_FAILURES,
     "watchlist": WATCHLIST,
+    "fhps_updates": FHPS_INCOMING,
 }
 
 # Bar columns in output order; the key is (ticker, trade_date).

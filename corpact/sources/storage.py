@@ -114,14 +114,23 @@ class VersionedTable:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         return f"{self.root}/v={stamp}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, version: str) -> int:
-        """Make ``version`` (a folder under the root) current; returns its commit number."""
+    def last_commit(self) -> int:
+        """Number of the latest commit, 0 before the first."""
+        return max(self._commit_numbers(), default=0)
+
+    def commit(self, version: str, after: int | None = None) -> int:
+        """Make ``version`` (a folder under the root) current; returns its commit number.
+
+        A job that built the version on what commit ``after`` left passes that
+        number: the commit fails if the table has changed since.
+        """
         version = version.rstrip("/")
         if not version.startswith(self.root + "/"):
             raise ValueError(f"{version} is not under {self.root}")
         name = version[len(self.root) + 1 :]
         while True:
-            numbers = self._commit_numbers()
-            n = (numbers[-1] + 1) if numbers else 1
-            if create_text(self.spark, f"{self._commits}/{n:09d}.txt", name):
-                return n
+            last = self.last_commit()
+            if after is not None and last != after:
+                raise RuntimeError(f"{self.root} has changed since commit {after}; run again from commit {last}")
+            if create_text(self.spark, f"{self._commits}/{last + 1:09d}.txt", name):
+                return last + 1
