@@ -8,6 +8,11 @@ recognised by their column names, give a small per-file layout table (one row
 per file), and each data row picks its cells through its file's layout.  No
 file list or header passes through the driver.
 
+Cells keep every value: text that holds anything but plain characters of the
+encoding (line breaks, quotes, padding, characters that GBK lacks, or nothing at
+all) is written as a JSON string in ASCII, so that each row stays on one line,
+and a missing value is an empty cell.
+
 Writing uses one output folder per ticker (``ticker=<code>``), rows in date
 order, and dynamic partition overwrite, so a run replaces exactly the tickers
 it wrote and leaves every other ticker's output alone; each ticker's new
@@ -43,8 +48,13 @@ RECORD_HEADERS = {
     "现金分红-现金分红比例": "cash_per_10",
     "送转股份-送转总比例": "bonus_per_10",
     "报告期": "report_period",
+    "现金分红-现金分红比例描述": "plan_text",
     "方案进度": "progress",
+    "股权登记日": "record_date",
+    "抓取时间": "fetched_at",
 }
+# Exact ticker text, for tickers that can't be a file name as they are.
+CODE_HEADER = "代码"
 # Headers of the audit log file; its first column holds the ticker.
 LOG_HEADERS = {
     "代码": "ticker",
@@ -54,6 +64,27 @@ LOG_HEADERS = {
 }
 
 
+# ASCII without quotes and backslashes, Chinese characters and full-width forms, with no blanks at the ends.
+PLAIN_TEXT = r"^(?! )[ !#-\[\]-~\u3001\u3002\u4E00-\u9FA5\uFF01-\uFF5E]+(?<! )$"
+
+
+def text_cell(text: Column) -> Column:
+    """``text`` as a cell of a text file; see the module's docstring."""
+    json = F.to_json(F.struct(text.alias("v")), {"writeNonAsciiCharacterAsCodePoint": "true"})
+    return F.when(text.rlike(PLAIN_TEXT), text).otherwise(F.substring(json, F.lit(6), F.length(json) - 6))
+
+
+def cell_text(cell: Column) -> Column:
+    """The text that :func:`text_cell` wrote; other cells are taken as they are."""
+    parsed = F.from_json(F.concat(F.lit('{"v":'), cell, F.lit("}")), "v string")["v"]
+    return F.when(cell.startswith('"'), F.coalesce(parsed, cell)).otherwise(cell)
+
+
+def _cells_of(df: DataFrame, keep: str = "ticker") -> list[Column]:
+    """The columns of ``df`` with texts as cells, but for the folder column ``keep``."""
+    return [text_cell(F.col(f"`{c}`")).alias(c) if t == "string" and c != keep else F.col(f"`{c}`") for c, t in df.dtypes]
+
+
 def _widest(spark: SparkSession, folder: str) -> int:
     """Cells that the widest row under ``folder`` can have, by its commas; no GBK character holds a comma's byte."""
     lines = spark.read.option("recursiveFileLookup", True).text(folder)
@@ -67,6 +98,7 @@ def _generic(spark: SparkSession, folder: str, multiline: bool) -> DataFrame:
         spark.read.schema(schema)
         .option("header", False)
         .option("encoding", ENCODING)
+        .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
@@ -102,27 +134,27 @@ def read_by_header(
     )
     data = rows.where(~F.coalesce(is_header, F.lit(False))).join(layouts, "file_path")
     picked = [
-        F.when(F.col("layout")[en] > 0, F.element_at(cells, F.col("layout")[en])).alias(en)
+        F.when(F.col("layout")[en] > 0, cell_text(F.element_at(cells, F.col("layout")[en]))).alias(en)
         for en in headers.values()
     ]
     return data.select("file_path", "c0", *picked)
 
 
-def _ticker_from_file() -> Column:
-    """The ticker of a file: its ``ticker=<code>`` folder, else its name ``<code>.csv``."""
+def _ticker() -> Column:
+    """The ticker of a row: its code cell, else its ``ticker=<code>`` folder, else the file name ``<code>.csv``."""
     folder = F.regexp_extract(F.col("file_path"), r"/ticker=([^/]+)/[^/]*$", 1)
     name = F.regexp_extract(F.col("file_path"), r"([^/]+)\.csv$", 1)
-    return F.when(folder != "", folder).otherwise(name)
+    return F.coalesce("code", F.when(folder != "", folder).otherwise(name))
 
 
 def read_vendor_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Per-ticker price files (``<ticker>.csv``) as a typed bar table; ticker from the file name."""
-    rows = read_by_header(spark, folder, PRICE_HEADERS, "日期")
+    rows = read_by_header(spark, folder, {**PRICE_HEADERS, CODE_HEADER: "code"}, "日期")
     return rows.select(
-        _ticker_from_file().alias("ticker"),
+        _ticker().alias("ticker"),
         parse_date_text("trade_date")[0].alias("trade_date"),
         *[F.col(c).try_cast("double").alias(c) for c in ("open", "high", "low", "close")],
-        F.col("volume").try_cast("double").cast("bigint").alias("volume"),
+        F.coalesce(F.col("volume").try_cast("bigint"), F.col("volume").try_cast("double").cast("bigint")).alias("volume"),
         F.col("amount").try_cast("double").alias("amount"),
         F.col("reported_pct").try_cast("double").alias("reported_pct"),
     )
@@ -130,30 +162,32 @@ def read_vendor_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_vendor_series(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Per-ticker adjusted price files (hfq or qfq) as ``(ticker, trade_date, <name>)``."""
-    rows = read_by_header(spark, folder, {"日期": "trade_date", "收盘": "close"}, "日期")
+    rows = read_by_header(spark, folder, {"日期": "trade_date", "收盘": "close", CODE_HEADER: "code"}, "日期")
     return rows.select(
-        _ticker_from_file().alias("ticker"),
+        _ticker().alias("ticker"),
         parse_date_text("trade_date")[0].alias("trade_date"),
         F.col("close").try_cast("double").alias(name),
     )
 
 
 def read_vendor_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-ticker record files, either layout, with ex-dates kept as text.
+    """Per-ticker record files of the store or a snapshot, either layout, with ex-dates kept as text.
 
     The audit log file, which sits in the same folder, lacks the ex-date
     header and so is skipped.  ``seq`` is the file's row label.
     """
-    rows = read_by_header(spark, folder, RECORD_HEADERS, "除权除息日", multiline=True)
+    rows = read_by_header(spark, folder, {**RECORD_HEADERS, CODE_HEADER: "code"}, "除权除息日", multiline=True)
     return rows.select(
-        _ticker_from_file().alias("ticker"),
+        _ticker().alias("ticker"),
         F.col("c0").try_cast("bigint").alias("seq"),
         "ex_date",
         F.col("cash_per_10").try_cast("double").alias("cash_per_10"),
         F.col("bonus_per_10").try_cast("double").alias("bonus_per_10"),
         "report_period",
-        F.lit(None).cast("string").alias("plan_text"),
+        "plan_text",
         "progress",
+        parse_date_text("record_date")[0].alias("record_date"),
+        F.col("fetched_at").try_cast("timestamp_ntz").alias("fetched_at"),
     )
 
 
@@ -172,17 +206,26 @@ def write_per_ticker(df: DataFrame, folder: str, order: list[str]) -> None:
     enable_gbk(df.sparkSession)
     (
         df.repartition("ticker")
-        .sortWithinPartitions("ticker", *order)
+        .sortWithinPartitions("ticker", *(f"`{c}`" for c in order))
+        .select(*_cells_of(df))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("encoding", ENCODING)
-        .option("emptyValue", "")
+        .option("escape", '"')
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .partitionBy("ticker")
         .csv(folder)
     )
 
 
+def write_vendor_files(df: DataFrame, folder: str, headers: dict[str, str]) -> None:
+    """Write ``df`` in the vendor's form: one file per ticker, the row label ``seq`` first, then ``headers`` in order."""
+    label = F.col("seq") if "seq" in df.columns else F.lit(None).cast("bigint")
+    cells = [F.col(en).alias(zh) for zh, en in headers.items()]
+    write_per_ticker(df.select("ticker", label.alias("序号"), *cells, F.col("ticker").alias(CODE_HEADER)), folder, ["序号"])
+
+
 def read_per_ticker(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read :func:`write_per_ticker` output; ``schema`` lists the file columns then ``ticker``.
 
@@ -190,24 +233,29 @@ def read_per_ticker(spark: SparkSession, folder: str, schema: T.StructType) -> D
     another column order fails instead of being read misaligned.
     """
     enable_gbk(spark)
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("encoding", ENCODING)
+        .option("escape", '"')
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .csv(folder)
     )
+    texts = [f.name for f in schema.fields if f.dataType == T.StringType() and f.name != "ticker"]
+    return rows.select(*(cell_text(F.col(c)).alias(c) if c in texts else F.col(c) for c in rows.columns))
 
 
 def write_single_file(df: DataFrame, folder: str, headers: dict[str, str]) -> None:
     """Write ``df`` as one GBK CSV file in ``folder``, columns renamed to ``headers`` keys."""
     enable_gbk(df.sparkSession)
-    renamed = df.select(*[F.coalesce(F.col(en), F.lit("")).alias(zh) for zh, en in headers.items()])
+    renamed = df.select(*[text_cell(F.coalesce(F.col(en), F.lit(""))).alias(zh) for zh, en in headers.items()])
     (
         renamed.coalesce(1)
         .write.mode("errorifexists")
         .option("header", True)
         .option("encoding", ENCODING)
         .option("quoteAll", True)
+        .option("escape", '"')
         .csv(folder)
     )
