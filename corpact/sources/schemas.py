@@ -37,6 +37,7 @@ FHPS_INCOMING = _schema(
 CHECK_LOG = _schema(("ticker", S), ("last_missing", S), ("missing_dates", S), ("all_dates", S))
 FETCH_FAILURES = _schema(("ticker", S), ("failed_at", TS), ("error", S))
 WATCHLIST = _schema(("ticker", S), ("added_at", TS), ("note", S))
+LISTINGS = _schema(("ticker", S), ("listed_on", DT), ("offer_price", F))
 
 TABLES = {
     "price_bars": PRICE_BARS,
@@ -48,6 +49,7 @@ TABLES = {
     "fetch_failures": FETCH_FAILURES,
     "watchlist": WATCHLIST,
     "fhps_updates": FHPS_INCOMING,
+    "listings": LISTINGS,
 }
 
 # Bar columns in output order; the key is (ticker, trade_date).
