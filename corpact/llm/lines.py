@@ -8,7 +8,6 @@ the corpus stays.  Equal lines are one line throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpact.llm.components import connected_components
-from corpact.llm.shingles import MinHash, character_shingles, text_bytes, texts_of
-from corpact.llm.similar import SMALL_BUCKET, confirmed, likely, pairs_in_small_buckets, picked, small
+from corpact.llm.shingles import MinHash, character_shingles, text_bytes
+from corpact.llm.similar import SMALL_BUCKET, likely, pairs_in_small_buckets, picked, small, with_texts
 from corpact.llm.store import saved
 
 #: Short enough that one changed word leaves most of a line's shingles, and long enough that unrelated prose shares few.
@@ -28,6 +27,8 @@ BANDS, ROWS = 24, 4
 MIN_CHARS = 20
 #: Lines of a large bucket that one task compares with as many others.
 BLOCK_LINES = 512
+#: Bytes of text compared at a time; a longer pair is compared whole.
+COMPARED_BYTES = 1 << 18
 WORDED = r"[\p{L}\p{N}]"
 
 
@@ -114,31 +115,62 @@ def line_groups(lines: DataFrame, percent: int) -> DataFrame:
     members = saved(shared_buckets(band_rows(lines)), "line-buckets")
     texts = picked(lines, saved(members.select("id").distinct(), "line-ids"))
     signed = saved(sketches(texts), "line-sketches")
-    shingles = partial(character_shingles, width=SHINGLE_BYTES)
     pivots = members.groupBy("bucket").agg(F.max_by("id", F.struct("n", "id")).alias("pivot"))
     pairs = members.join(pivots, "bucket").filter("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = saved(confirmed(saved(likely(pairs, signed, percent), "line-pairs"), texts, shingles, percent), "line-links")
+    links = saved(overlapping(saved(likely(pairs, signed, percent), "line-pairs"), texts, percent), "line-links")
     groups = connected_components(links)
     apart = saved(unsettled(members, groups), "line-buckets")
     near = saved(likely(pairs_in_small_buckets(apart).distinct(), signed, percent), "line-pairs")
-    more = confirmed(near, texts, shingles, percent).union(linked_in_blocks(apart.filter(F.col("items") > SMALL_BUCKET), texts, percent))
+    more = overlapping(near, texts, percent).union(linked_in_blocks(apart.filter(F.col("items") > SMALL_BUCKET), texts, percent))
     more = saved(more, "line-links")
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 
+def line_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all texts of a column, one after another, and the number of each shingle's text."""
+    data, offsets = packed_texts(column)
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    starts = np.arange(max(0, len(data) - SHINGLE_BYTES + 1))
+    inside = owner[: len(starts)] == owner[SHINGLE_BYTES - 1 :]  # not across two texts
+    return character_shingles(data, SHINGLE_BYTES)[inside], owner[: len(starts)][inside]
+
+
+def overlapping(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of lines (id, text) whose shingle sets overlap by at least ``percent``."""
+
+    def distinct(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        shingles, owner = line_shingles(column)
+        own, first = np.unique(shingles + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)
+        return own, owner[first]  # each pair's shingles are shifted by its number, so that one comparison serves all
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, bytes_before = 0, sum(packed_texts(batch.column(k))[1] for k in (2, 3))
+            while at < len(batch):
+                end = max(at + 1, int(np.searchsorted(bytes_before, bytes_before[at] + COMPARED_BYTES)))
+                some = batch.slice(at, end - at)
+                (one, one_owner), (other, other_owner) = (distinct(some.column(k)) for k in (2, 3))
+                both = one_owner[np.isin(one, other, assume_unique=True)]
+                of, sizes, more = (np.bincount(o, minlength=len(some)) for o in (both, one_owner, other_owner))
+                yield some.select([0, 1]).filter(pa.array((of > 0) & (100 * of >= percent * (sizes + more - of))))
+                at = end
+
+    return with_texts(pairs, texts).mapInArrow(links, "a long, b long")
+
+
 def common_shingles(texts: pa.Array, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sizes of all shingle sets, and what each of the texts numbered ``one`` has in common with each of ``other``."""
-    sets = [np.unique(character_shingles(t, SHINGLE_BYTES)) for t in texts_of(texts)]
-    sizes = np.array([len(s) for s in sets])
-    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    shingles, owner = line_shingles(texts)
+    _, column, holders = np.unique(shingles, return_inverse=True, return_counts=True)
     shared = holders[column] > 1
+    sizes = np.bincount(owner[~shared], minlength=len(texts)).astype(np.float32)
     owner, column = owner[shared], (np.cumsum(holders > 1) - 1)[column[shared]]
     common = np.zeros((len(one), len(other)), np.float32)
     for at in range(0, int(column.max(initial=-1)) + 1, 4096):
         part = (column >= at) & (column < at + 4096)
-        held = np.zeros((len(sets), 4096), np.float32)
+        held = np.zeros((len(texts), 4096), np.float32)
         held[owner[part], column[part] - at] = 1
+        sizes += held.sum(axis=1)
         common += held[one] @ held[other].T
     return sizes, common
 

@@ -41,11 +41,16 @@ def picked(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return saved(texts.join(small(ids), "id", "left_semi").select("id", "text").dropDuplicates(["id"]), "similar-texts")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
-    """The pairs (a, b) whose intersection is at least ``percent`` of their union, on full sets."""
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, b, text_a, text_b) for pairs (a, b), from ``texts`` (id, text)."""
     ids = saved(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "similar-ids")
     found = picked(texts, ids)
     side = lambda n: found.select(F.col("id").alias(n), F.col("text").alias(f"text_{n}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
+    """The pairs (a, b) whose intersection is at least ``percent`` of their union, on full sets."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, y = None, None
@@ -59,8 +64,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingles: Shingler, percent: i
                 keep.append(common > 0 and 100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-    return joined.mapInArrow(links, "a long, b long")
+    return with_texts(pairs, texts).mapInArrow(links, "a long, b long")
 
 
 def alike_by_rare_shingles(items: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
