@@ -28,11 +28,12 @@ DIGIT_GROUPS = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOCAL_PHONE = re.compile(r"\([2-9][0-9]{2}\) ?[2-9][0-9]{2}[ -][0-9]{4}(?![0-9])")
 LOGIN = re.compile(r"[^\s/@:]++:[^\s/@]++@[A-Za-z0-9.-]++(?:/[^\s]*+)?")
-SECRETS = {
-    "password=": re.compile(r"[^\s\"']{8,}+"),
-    "api_key=": re.compile(r"[^\s\"']{8,}+"),
-    "AKIA": re.compile(r"[A-Z0-9]{16}(?![A-Z0-9])"),
-}
+#: Words that end, or stand in, the names of keys and passwords; they are found in lower, upper and title case.
+SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "access_key", "private_key")
+#: What follows such a word: the rest of the name, then a value after = or :, with blanks and quotes as one likes.
+#: Only a value right after = may lack digits, which tells values from prose.
+ASSIGNED = re.compile(r"""[A-Za-z0-9_-]*+["']?(?:=(?=[^\s"']{8})|[ \t]*+[:=][ \t]*+["']?(?=[^\s"'0-9]*+[0-9]))[^\s"']{8,}+["']?""")
+SECRETS = {form(name): ASSIGNED for name in SECRET_NAMES for form in (str.lower, str.upper, str.title)} | {"AKIA": re.compile(r"[A-Z0-9]{16}(?![A-Z0-9])")}
 ANCHORS = {"@": "email", "+": "phone", "(": "local_phone", "://": "login_url"} | dict.fromkeys("0123456789", "digit") | dict.fromkeys(SECRETS, "secret")
 
 Span = tuple[int, int] | None
