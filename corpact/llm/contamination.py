@@ -13,6 +13,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -77,10 +78,22 @@ class Cursor:
         return self.items[min(len(self.items), (self.at // POSTINGS_PER_BLOCK + 1) * POSTINGS_PER_BLOCK) - 1]
 
 
+@dataclass
+class WordStatistics:
+    """How many items hold each word, over all items, of which ``items`` have words, ``mean`` on average."""
+
+    frequency: dict[str, int]
+    items: int
+    mean: float
+
+
 class BenchmarkIndex:
-    """Inverted index of (item id, text); items without words are left out."""
+    """Inverted index of (item id, text); items without words are left out.
+
+    Words weigh by ``statistics`` of all items where these are only some of them.
+    """
 
-    def __init__(self, items: list[tuple[int, str | None]], threshold: float = 0.6):
+    def __init__(self, items: list[tuple[int | None, str | None]], threshold: float = 0.6, statistics: WordStatistics | None = None):
         self.threshold = threshold
         texts = [(i, t, words) for i, t in items if (words := WORD.findall((t or "").lower()))]
         self.item_ids = [i for i, _, _ in texts]
@@ -90,12 +103,14 @@ class BenchmarkIndex:
         self.longest = max(map(len, held), default=1)
         self.longest_chars = max((len(t) for _, t, _ in texts), default=1)
         self.parts = [compared_parts(t, number) for _, t, _ in texts]
-        frequency = Counter(w for words in held for w in set(words))
-        mean = sum(map(len, held)) / max(1, len(held))
+        if statistics is None:
+            own = Counter(w for _, _, words in texts for w in set(words))
+            statistics = WordStatistics(own, len(held), sum(map(len, held)) / max(1, len(held)))
+        frequency = {n: statistics.frequency[w] for w, n in self.numbers.items()}
         postings: list[list[tuple[int, float]]] = [[] for _ in self.numbers]
         for i, words in enumerate(held):
-            norm = K1 * (1 - B + B * len(words) / mean)
-            score = {w: np.log1p((len(held) - frequency[w] + 0.5) / (frequency[w] + 0.5)) * n * (K1 + 1) / (n + norm) for w, n in Counter(words).items()}
+            norm = K1 * (1 - B + B * len(words) / statistics.mean)
+            score = {w: np.log1p((statistics.items - frequency[w] + 0.5) / (frequency[w] + 0.5)) * n * (K1 + 1) / (n + norm) for w, n in Counter(words).items()}
             whole = sum(score.values())
             for w, s in score.items():
                 postings[w].append((i, float(s / whole)))
@@ -186,28 +201,54 @@ class BenchmarkIndex:
         return found
 
 
+def item_words(items: DataFrame) -> DataFrame:
+    """(part, word, size) for each distinct word of each item (part, text); size is the item's length in words, given once."""
+    names = ["part", "word", "size"]
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                words = WORD.findall(text.lower())
+                distinct = sorted(set(words))
+                sizes = [len(words), *[None] * len(distinct)][: len(distinct)]
+                columns = [pa.array([part] * len(distinct), pa.int64()), pa.array(distinct, pa.string()), pa.array(sizes, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    return items.select("part", "text").mapInArrow(listed, "part long, word string, size long")
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.75) -> DataFrame:
     """(doc_id, item_id, score, question_share, answer_share, text_share) for each benchmark item in each document.
 
     An item is there if ``overlap`` of its whole text is, or of both its question
     and its answer; so a copy may lack a short answer, but not a long one.
-    ``benchmark`` has a unique item_id and a text.  Null and empty texts on
-    either side match nothing.
+    ``benchmark`` has a unique item_id and a text; items without an id are found
+    as one.  Null and empty texts on either side match nothing.
     """
     schema = "doc_id long, item_id long, score double, question_share double, answer_share double, text_share double"
     context = docs.sparkSession.sparkContext
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("text is not null")
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
+    if passes > 1:
+        words = saved(item_words(items), "benchmark-words")
+        counts = words.groupBy("word").agg(F.count("*").alias("n"))
+        n, mean = words.agg(F.count("size"), F.avg("size")).first()
     found = []
     for number in range(passes):
-        mine = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).collect()
-        index = context.broadcast(BenchmarkIndex(sorted((r.item_id, r.text) for r in mine), threshold))
+        mine = sorted(((r.item_id, r.text) for r in items.filter(F.col("part") == number).collect()), key=lambda r: (r[0] is None, r))
+        statistics = None
+        if passes > 1:
+            own = words.filter(F.col("part") == number).select("word").distinct()
+            statistics = WordStatistics({r.word: r.n for r in counts.join(own, "word").collect()}, n, mean)
+        index = context.broadcast(BenchmarkIndex(mine, threshold, statistics))
 
         def searched(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(d.as_py(), i, *v) for d, t in zip(*batch.columns, strict=True) for i, v in index.value.leaks(t.as_py(), overlap).items()]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], [c.split()[0] for c in schema.split(", ")])
+                    types = [pa.int64()] * 2 + [pa.float64()] * 4
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], [c.split()[0] for c in schema.split(", ")])
 
         leaks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(searched, schema)
         found.append(saved(leaks, "benchmark-leaks") if passes > 1 else leaks)

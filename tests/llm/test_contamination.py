@@ -71,3 +71,16 @@ def test_finds_copies_with_a_changed_word_or_without_a_short_answer():
     assert set(index.leaks(question)) == {3}
     assert set(index.leaks("Name the largest moon of the ringed planet. Titan is the biggest one.")) == {4}
     assert not index.leaks("Name the largest moon of the ringed planet.")
+
+
+def test_scores_do_not_depend_on_passes(spark, monkeypatch):
+    rng = random.Random(2)
+    items = {i: sentences(rng, 2) for i in range(40)}
+    benchmark = spark.createDataFrame([*items.items(), (None, items[3] + " And more of it."), (None, None)], "item_id int, text string")
+    docs = documents(spark, [f"{sentences(rng, 3)} {items[i]}" for i in range(0, 40, 3)])
+    found = []
+    for size in (100, 4):
+        monkeypatch.setattr(contamination, "ITEMS_PER_PASS", size)
+        found.append({(r.doc_id, r.item_id): tuple(r)[2:] for r in benchmark_leaks(docs, benchmark).collect()})
+    assert found[0].keys() == found[1].keys() and (1, None) in found[0] and (1, 3) in found[0]
+    assert all(found[0][k] == pytest.approx(found[1][k]) for k in found[0])
