@@ -25,10 +25,16 @@ SHINGLE_BYTES = 7
 BANDS, ROWS = 24, 4
 #: Shorter lines, such as headings, are often alike without being copies: only equal ones repeat each other.
 MIN_CHARS = 20
+#: Ranges of buckets that one task goes through, one after another.
+RANGES = 4
+#: Band rows that a task gathers before it looks for buckets of several lines.
+HELD_ROWS = 1 << 20
 #: Lines of a large bucket that one task compares with as many others.
 BLOCK_LINES = 512
 #: Bytes of text compared at a time; a longer pair is compared whole.
 COMPARED_BYTES = 1 << 18
+#: Bits that tell pairs compared together apart; the rest of 64 are a shingle's hash.
+OWNER_BITS = 18
 WORDED = r"[\p{L}\p{N}]"
 
 
@@ -42,8 +48,19 @@ def placed_lines(docs: DataFrame) -> DataFrame:
     return each.filter(F.col("text").rlike(WORDED)).select(F.xxhash64("text").alias("id"), "doc_id", "doc", "line", "text")
 
 
-def band_rows(lines: DataFrame) -> DataFrame:
-    """(bucket, id) for each band of each line (id, text); equal lines of an Arrow batch are signed once."""
+def packed_by_range(bucket: np.ndarray, item: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """(range, rows) of parallel arrays: all (bucket, id) of a range of buckets as the bytes of one value."""
+    order = np.argsort(bucket.view(np.uint64))
+    bucket = bucket[order]
+    span = ((bucket.view(np.uint64) >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)).astype(np.int32)
+    first = np.flatnonzero(np.append(True, span[1:] != span[:-1]))
+    offsets = pa.py_buffer((np.append(first, len(span)) * 16).astype(np.int32))
+    data = pa.py_buffer(np.column_stack((bucket, item[order])).tobytes())
+    return pa.RecordBatch.from_arrays([pa.array(span[first]), pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, data])], ["range", "rows"])
+
+
+def band_rows(lines: DataFrame, ranges: int) -> DataFrame:
+    """(bucket, id) for each band of each line (id, text), packed by range; equal lines of an Arrow batch are signed once."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minima = MinHash(BANDS, ROWS)
@@ -51,39 +68,74 @@ def band_rows(lines: DataFrame) -> DataFrame:
             ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
             if len(ids):
                 signatures = minima.text_signatures(*packed_texts(batch.column(1).take(pa.array(first))), SHINGLE_BYTES)
-                keys = minima.band_keys(signatures).ravel()
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.repeat(ids, BANDS))], ["bucket", "id"])
+                yield packed_by_range(minima.band_keys(signatures).ravel(), np.repeat(ids, BANDS), ranges)
+
+    return lines.select("id", "text").mapInArrow(signed, "range int, rows binary")
 
-    return lines.select("id", "text").mapInArrow(signed, "bucket long, id long")
 
+class SharedBuckets:
+    """Tells which buckets hold several ids, from their rows in any order.
 
-def shared_buckets(rows: DataFrame) -> DataFrame:
+    Rows of such buckets are passed on as soon as that is known.  Only the rows
+    of other buckets stay, so memory depends on the number of buckets, not on
+    how many rows one of them has.
+    """
+
+    def __init__(self) -> None:
+        self.alone = np.zeros((0, 3), np.int64)  # bucket, id, rows
+        self.known = np.zeros(0, np.int64)
+        self.new: list[np.ndarray] = []
+        self.waiting = 0
+
+    def add(self, rows: np.ndarray) -> bool:
+        """Take rows (bucket, id); true once enough wait to be settled."""
+        self.new.append(rows)
+        self.waiting += len(rows)
+        return self.waiting > max(HELD_ROWS, len(self.alone) + len(self.known))
+
+    def settled(self) -> pa.RecordBatch:
+        """(bucket, id, n) of what waited in buckets of several ids; n counts rows."""
+        new = np.concatenate([np.zeros((0, 2), np.int64), *self.new])
+        bucket, item, n = (np.concatenate(pair) for pair in zip(self.alone.T, (*new.T, np.ones(len(new), np.int64)), strict=True))
+        self.new, self.waiting = [], 0
+        order = np.argsort(bucket)
+        bucket, item, n = bucket[order], item[order], n[order]
+        again = bucket[1:] == bucket[:-1]
+        known = np.isin(bucket, self.known, assume_unique=False) if len(self.known) else np.zeros(len(bucket), bool)
+        near = known | np.append(False, again)[: len(bucket)] | np.append(again, False)[: len(bucket)]
+        alone = [c[~near] for c in (bucket, item, n)]
+        bucket, item, n, known = (c[near] for c in (bucket, item, n, known))
+        order = np.lexsort((item, bucket))
+        bucket, item, n, known = (c[order] for c in (bucket, item, n, known))
+        if len(bucket):
+            first = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (item[1:] != item[:-1])))
+            bucket, item, n, known = bucket[first], item[first], np.add.reduceat(n, first), known[first]
+        again = bucket[1:] == bucket[:-1]
+        several = known | np.append(False, again)[: len(bucket)] | np.append(again, False)[: len(bucket)]
+        self.alone = np.column_stack([np.concatenate((a, c[~several])) for a, c in zip(alone, (bucket, item, n), strict=True)])
+        self.known = np.union1d(self.known, bucket[several])
+        return pa.RecordBatch.from_arrays([pa.array(c[several]) for c in (bucket, item, n)], ["bucket", "id", "n"])
+
+
+def shared_buckets(rows: DataFrame, partitions: int) -> DataFrame:
     """(bucket, id, n) of all buckets that hold several ids; n counts the rows of each.
 
-    Rows stream past by bucket, so one of any size needs no memory.
+    ``rows`` are packed into RANGES ranges for each of ``partitions``.
     """
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, known = [np.zeros(0, np.int64)] * 3, None  # the last id, if alone so far, and the last bucket, if it holds several
+        last, buckets = None, SharedBuckets()
         for batch in batches:
-            new = [*(c.to_numpy() for c in batch.columns), np.ones(len(batch), np.int64)]
-            bucket, item, n = (np.concatenate(pair) for pair in zip(held, new, strict=True))
-            if not len(bucket):
-                continue
-            again = bucket[1:] == bucket[:-1]
-            near = np.flatnonzero(np.append(bucket[0] == known, again) | np.append(again, True))
-            near = near[np.lexsort((item[near], bucket[near]))]
-            bucket, item, n = bucket[near], item[near], n[near]
-            first = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (item[1:] != item[:-1])))
-            bucket, item, n = bucket[first], item[first], np.add.reduceat(n, first)
-            same = np.concatenate(([bucket[0] == known], bucket[1:] == bucket[:-1], [False]))
-            several = same[:-1] | same[1:]
-            yield pa.RecordBatch.from_arrays([pa.array(c[several]) for c in (bucket, item, n)], ["bucket", "id", "n"])
-            known = bucket[-1] if several[-1] else None
-            held = [c[len(c) - (not several[-1]) :] for c in (bucket, item, n)]
+            for span, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                if span != last:
+                    yield buckets.settled()
+                    last, buckets = span, SharedBuckets()
+                if buckets.add(np.frombuffer(packed.as_buffer(), np.int64).reshape(-1, 2)):
+                    yield buckets.settled()
+        yield buckets.settled()
 
-    found = rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(shared, "bucket long, id long, n long")
-    return found.groupBy("bucket", "id").agg(F.sum("n").alias("n"))
+    dealt = rows.repartitionById(partitions, F.floor(F.col("range") / RANGES).cast("int")).sortWithinPartitions("range")
+    return dealt.mapInArrow(shared, "bucket long, id long, n long").groupBy("bucket", "id").agg(F.sum("n").alias("n"))
 
 
 def sketches(lines: DataFrame) -> DataFrame:
@@ -112,7 +164,8 @@ def line_groups(lines: DataFrame, percent: int) -> DataFrame:
     which near copies mostly stem.  Only buckets that still hold lines apart are
     searched for links between any two.
     """
-    members = saved(shared_buckets(band_rows(lines)), "line-buckets")
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = saved(shared_buckets(band_rows(lines, partitions * RANGES), partitions), "line-buckets")
     texts = picked(lines, saved(members.select("id").distinct(), "line-ids"))
     signed = saved(sketches(texts), "line-sketches")
     pivots = members.groupBy("bucket").agg(F.max_by("id", F.struct("n", "id")).alias("pivot"))
@@ -135,13 +188,17 @@ def line_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return character_shingles(data, SHINGLE_BYTES)[inside], owner[: len(starts)][inside]
 
 
+def distinct_sorted(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def overlapping(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of lines (id, text) whose shingle sets overlap by at least ``percent``."""
 
-    def distinct(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def distinct(column: pa.Array) -> np.ndarray:
         shingles, owner = line_shingles(column)
-        own, first = np.unique(shingles + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)
-        return own, owner[first]  # each pair's shingles are shifted by its number, so that one comparison serves all
+        return distinct_sorted(shingles >> np.uint64(OWNER_BITS) | owner.astype(np.uint64) << np.uint64(64 - OWNER_BITS))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,10 +206,11 @@ def overlapping(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             while at < len(batch):
                 end = max(at + 1, int(np.searchsorted(bytes_before, bytes_before[at] + COMPARED_BYTES)))
                 some = batch.slice(at, end - at)
-                (one, one_owner), (other, other_owner) = (distinct(some.column(k)) for k in (2, 3))
-                both = one_owner[np.isin(one, other, assume_unique=True)]
-                of, sizes, more = (np.bincount(o, minlength=len(some)) for o in (both, one_owner, other_owner))
-                yield some.select([0, 1]).filter(pa.array((of > 0) & (100 * of >= percent * (sizes + more - of))))
+                one, other = (distinct(some.column(k)) for k in (2, 3))
+                both = np.sort(np.concatenate((one, other)))
+                both = both[1:][both[1:] == both[:-1]]
+                of, size, more = (np.bincount((x >> np.uint64(64 - OWNER_BITS)).astype(np.int64), minlength=len(some)) for x in (both, one, other))
+                yield some.select([0, 1]).filter(pa.array((of > 0) & (100 * of >= percent * (size + more - of))))
                 at = end
 
     return with_texts(pairs, texts).mapInArrow(links, "a long, b long")

@@ -1,9 +1,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from corpact.llm.lines import repeated_lines, repeats_by_document, shared_buckets, without_repeated_lines
+from corpact.llm import lines as lines_module
+from corpact.llm.lines import RANGES, packed_by_range, repeated_lines, repeats_by_document, without_repeated_lines
 from tests.llm.frames import by_id, documents
 
 
@@ -73,13 +76,24 @@ def test_odd_rows(spark):
     assert {dropped for _, _, dropped in left} == {"clash"}
 
 
-def test_shared_buckets_across_batches(spark):
+def test_shared_buckets_in_many_parts(spark, monkeypatch):
     rng = random.Random(4)
-    rows = [(b, rng.randrange(2 if b % 2 else 50)) for b in range(40) for _ in range(rng.randrange(1, 9))] + [(99, i % 70) for i in range(400)]
+    spread = lambda b: b * 0x9E3779B97F4A7C15 % 2**64 - 2**63
+    rows = [(spread(b), rng.randrange(2 if b % 2 else 50)) for b in range(40) for _ in range(rng.randrange(1, 9))]
+    rows += [(spread(99), i % 70) for i in range(400)]
+    rng.shuffle(rows)
     ids = {b: {i for c, i in rows if c == b} for b, _ in rows}
     expected = {(b, i, rows.count((b, i))) for b, i in rows if len(ids[b]) > 1}
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    try:
-        assert {tuple(r) for r in shared_buckets(spark.createDataFrame(rows, "bucket long, id long")).collect()} == expected
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    parts = [packed_by_range(*np.array(rows[at : at + 9]).T.copy(), 3 * RANGES) for at in range(0, len(rows), 9)]
+    found = lines_module.shared_buckets(spark.createDataFrame(pa.Table.from_batches(parts)), 3)
+    assert {tuple(r) for r in found.collect()} == expected
+
+    monkeypatch.setattr(lines_module, "HELD_ROWS", 5)
+    buckets, settled = lines_module.SharedBuckets(), []
+    for at in range(0, len(rows), 3):
+        if buckets.add(np.array(rows[at : at + 3])):
+            settled += buckets.settled().to_pylist()
+    settled += buckets.settled().to_pylist()
+    assert len(settled) > len(expected)
+    assert {(b, i, sum(r["n"] for r in settled if (r["bucket"], r["id"]) == (b, i))) for b, i, _ in expected} == expected
+    assert {(r["bucket"], r["id"]) for r in settled} == {(b, i) for b, i, _ in expected}
