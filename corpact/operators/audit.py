@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from corpact.functions.columns import compact_date, pct_change, requested, strip_number_suffix
 from corpact.operators import timeline as tl
 from corpact.operators.adjust import adjusted_frame
-from corpact.operators.bars import clean_tickers
+from corpact.operators.bars import clean_tickers, ticker_conflicts
 from corpact.sources.schemas import LOG_COLUMNS
 
 DEFAULT_THRESHOLD = 0.003
@@ -105,7 +105,7 @@ def auditable_tickers(raw_bars: DataFrame, hfq: DataFrame, qfq: DataFrame) -> Da
     Each side is reduced to its distinct tickers first (partial aggregation),
     so the semi joins only see one small row per ticker.
     """
-    clean = clean_tickers(raw_bars)
+    clean = clean_tickers(ticker_conflicts(raw_bars))
     return clean.join(hfq.select("ticker").distinct(), "ticker", "left_semi").join(
         qfq.select("ticker").distinct(), "ticker", "left_semi"
     )
@@ -340,24 +340,19 @@ def ticker_coverage(
 ) -> DataFrame:
     """Which tables know each ticker, and whether its raw bars were all rejected."""
     sources = {
-        "in_bars": raw_bars.select("ticker"),
         "in_hfq": hfq.select("ticker"),
         "in_qfq": qfq.select("ticker"),
         "in_stored": stored.select("ticker"),
         "in_incoming": incoming.select("ticker"),
         "in_log": check_log.select("ticker"),
         "in_watchlist": watchlist.select(requested("ticker").alias("ticker")),
-        "clean": clean_tickers(raw_bars),
     }
-    stacked = None
+    rejected = F.size("conflicting_days") > 0
+    stacked = ticker_conflicts(raw_bars).select("ticker", F.when(rejected, "rejected").otherwise("in_bars").alias("source"))
     for name, df in sources.items():
-        part = df.distinct().select("ticker", F.lit(name).alias("source"))
-        stacked = part if stacked is None else stacked.unionByName(part)
+        stacked = stacked.unionByName(df.distinct().select("ticker", F.lit(name).alias("source")))
     per_ticker = stacked.groupBy("ticker").agg(
-        *[F.max(F.col("source") == name).alias(name) for name in sources]
-    )
-    return per_ticker.select(
-        "ticker",
-        *[n for n in sources if n != "clean"],
-        (F.col("in_bars") & ~F.col("clean")).alias("rejected"),
+        F.max(F.col("source").isin("in_bars", "rejected")).alias("in_bars"),
+        *[F.max(F.col("source") == name).alias(name) for name in [*sources, "rejected"]],
     )
+    return per_ticker.select("ticker", "in_bars", *sources, "rejected")

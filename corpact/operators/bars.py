@@ -43,15 +43,19 @@ def quarantined_bars(raw: DataFrame) -> DataFrame:
     )
 
 
-def rejected_tickers(raw: DataFrame) -> DataFrame:
-    """Tickers with two different bars on one day, from aggregates only (no per-ticker sort)."""
+def ticker_conflicts(raw: DataFrame) -> DataFrame:
+    """Every ticker with raw bars and its ``conflicting_days``: those with two different bars, none if it is clean.
+
+    Reads the bars once, by aggregates only (no per-ticker sort).
+    """
     versions = tl.bar_versions(raw).groupBy("ticker", "trade_date").agg(F.count(F.lit(1)).alias("n_versions"))
-    return versions.where(F.col("n_versions") > 1).select("ticker").distinct()
+    day = F.when(F.col("n_versions") > 1, F.col("trade_date"))
+    return versions.groupBy("ticker").agg(F.collect_list(day).alias("conflicting_days"))
 
 
-def clean_tickers(raw: DataFrame) -> DataFrame:
-    """Tickers that have clean bars: tickers with raw bars minus the rejected ones."""
-    return raw.select("ticker").distinct().join(rejected_tickers(raw), "ticker", "left_anti")
+def clean_tickers(conflicts: DataFrame) -> DataFrame:
+    """Tickers that have clean bars, from :func:`ticker_conflicts`."""
+    return conflicts.where(F.size("conflicting_days") == 0).select("ticker")
 
 
 def bar_key_violations(raw: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def listing_range(spark: SparkSession, folder: str) -> DataFrame:
 def select_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """Clean bars of the tickers the watchlist requests."""
     t = Tables(spark, folder)
-    return ops.select_tickers(ops.clean_price_bars(t.price_bars), t.watchlist)
+    return ops.clean_price_bars(ops.select_tickers(t.price_bars, t.watchlist))
 
 
 def daily_returns(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,19 +75,19 @@ def read_adjusted_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_bar_quarantine(spark: SparkSession, root: str, raw_bars: DataFrame) -> DataFrame:
-    """Commit the raw rows of every conflicting (ticker, day) as a quarantine version; return it.
+    """Commit the raw rows of every conflicting (ticker, day) as a quarantine version.
 
-    Conflicts come from aggregates over distinct bar versions (map-side
-    combined, no per-ticker sort); the written quarantine is small and is
-    reused to tell which tickers a run processed.
+    Returns the tickers without such a day: the ones a run writes.  Tickers and
+    their conflicting days are found once and written, one row per ticker.
     """
-    days = bar_ops.bar_key_violations(raw_bars).where("conflicting").select("ticker", "trade_date")
-    conflicting = raw_bars.join(days, ["ticker", "trade_date"], "left_semi")
     table = VersionedTable(spark, f"{root}/quarantine/bars")
     version = table.new_version()
-    conflicting.write.parquet(version)
-    table.commit(version)
-    return spark.read.parquet(version)
+    bar_ops.ticker_conflicts(raw_bars).write.parquet(f"{version}/tickers")
+    conflicts = spark.read.parquet(f"{version}/tickers")
+    days = conflicts.select("ticker", F.explode("conflicting_days").alias("trade_date"))
+    raw_bars.join(days, ["ticker", "trade_date"], "left_semi").write.parquet(f"{version}/rows")
+    table.commit(f"{version}/rows")
+    return bar_ops.clean_tickers(conflicts)
 
 
 def write_record_quarantine(spark: SparkSession, root: str, stored: DataFrame) -> None:
@@ -99,11 +99,6 @@ def write_record_quarantine(spark: SparkSession, root: str, stored: DataFrame) -
     table.commit(version)
 
 
-def processed_tickers(raw_bars: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Tickers with raw bars and no conflicting day: the ones a run writes."""
-    return raw_bars.select("ticker").distinct().join(quarantine.select("ticker").distinct(), "ticker", "left_anti")
-
-
 def run_adjust(
     spark: SparkSession,
     raw_bars: DataFrame,
@@ -117,13 +112,13 @@ def run_adjust(
     is checked for invalid ex-dates, which go to the quarantine next to the
     conflicting bars.
     """
-    quarantine = write_bar_quarantine(spark, out_root, raw_bars)
+    processed = write_bar_quarantine(spark, out_root, raw_bars)
     if stored is not None:
         write_record_quarantine(spark, out_root, stored)
     adjusted = adjust_ops.adjust_prices(raw_bars, records)
     path = f"{out_root}/adjusted"
     write_adjusted_table(adjusted, path)
-    return read_adjusted_table(spark, path).join(processed_tickers(raw_bars, quarantine), "ticker", "left_semi")
+    return read_adjusted_table(spark, path).join(processed, "ticker", "left_semi")
 
 
 def adjust_requested(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +154,7 @@ def export_adjusted_bars(spark: SparkSession, folder: str) -> DataFrame:
         ]
     )
     back = text_files.read_per_ticker(spark, out, file_schema)
-    processed = adjusted.select("ticker").distinct()
+    processed = bar_ops.clean_tickers(bar_ops.ticker_conflicts(t.price_bars))
     return back.join(processed, "ticker", "left_semi").select(
         "ticker",
         F.to_date("trade_date").alias("trade_date"),
@@ -354,7 +349,7 @@ def clean_price_bars_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     root = job_root(spark, "clean_price_bars", folder)
-    quarantine = write_bar_quarantine(spark, root, t.price_bars)
+    processed = write_bar_quarantine(spark, root, t.price_bars)
     clean = bar_ops.clean_price_bars(t.price_bars)
     (
         clean.repartition("ticker")
@@ -367,7 +362,6 @@ def clean_price_bars_job(spark: SparkSession, folder: str) -> DataFrame:
     schema = T.StructType([*[f for f in ADJUSTED_SCHEMA.fields if f.name in BAR_VALUES or f.name == "trade_date"],
                            T.StructField("ticker", T.StringType())])
     back = spark.read.schema(schema).parquet(f"{root}/clean")
-    processed = processed_tickers(t.price_bars, quarantine)
     return back.join(processed, "ticker", "left_semi").select("ticker", "trade_date", *BAR_VALUES)
 
 
