@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from corpact.llm.store import saved
 
 PIECES_PER_ISLAND = 4_000
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a worker keeps, about 60 MB; most words beyond the common ones never come back.
+REMEMBERED_WORDS = 250_000
 PLAIN_WORD = re.compile("([a-zß-öø-ÿA-ZÀ-ÖØ-Þ]+)([.,]?)")
 #: Byte-level vocabularies write the bytes that have no visible Latin-1 character as the letters from U+0100 on.
 _UNSEEN = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
