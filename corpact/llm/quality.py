@@ -23,8 +23,10 @@ from corpact.llm.similar import small
 from corpact.llm.store import saved
 
 ORDER = 5
-#: Positions scored or counted at a time.
+#: Positions counted at a time, and different grams that a task holds before it passes them on.
 BLOCK = 1 << 20
+#: Positions scored at a time, beside the shard that a worker holds.
+SCORED = 1 << 18
 #: Rows of the model broadcast at a time, about; more take further passes over the documents.
 SHARD_ROWS = 4_000_000
 #: One trusted document in so many sets the thresholds instead of training the model.
@@ -44,20 +46,20 @@ def suffix(gram, n: int):
     return gram & ((1 << 8 * n) - 1)
 
 
-def grams(batch: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def grams(batch: Iterator[np.ndarray], block: int = BLOCK) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of (gram of each byte and its context, number of the byte's text); texts start as if after line breaks."""
     waiting, owners, size = [], [], 0
     for number, text in enumerate(batch):
-        for at in range(0, len(text), BLOCK):
+        for at in range(0, len(text), block):
             before = text[max(0, at - ORDER + 1) : at] if at else np.full(ORDER - 1, 10, np.uint8)
-            data = np.concatenate([before, text[at : at + BLOCK]]).astype(np.int64)
+            data = np.concatenate([before, text[at : at + block]]).astype(np.int64)
             gram = data[ORDER - 1 :].copy()
             for k in range(1, ORDER):
                 gram |= data[ORDER - 1 - k : -k] << 8 * k
             waiting.append(gram)
             owners.append(np.full(len(gram), number))
             size += len(gram)
-            if size >= BLOCK:
+            if size >= block:
                 yield np.concatenate(waiting), np.concatenate(owners)
                 waiting, owners, size = [], [], 0
     if waiting:
@@ -176,7 +178,7 @@ def with_cross_entropy(docs: DataFrame, model: DataFrame) -> DataFrame:
         def scored(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 totals = np.zeros(len(batch))
-                for found, owner in grams(texts_of(batch.column(1))):
+                for found, owner in grams(texts_of(batch.column(1)), SCORED):
                     distinct, place = np.unique(found, return_inverse=True)
                     totals += np.bincount(owner, shared.value.log_probabilities(distinct)[place], minlength=len(batch))
                 sizes = np.array([len(t) for t in texts_of(batch.column(1))], dtype=np.int64)
