@@ -50,7 +50,11 @@ def adjusted_bars(raw_bars: DataFrame, records: DataFrame, **vendor: DataFrame)
     Extra keyword arguments ``hfq``/``qfq`` add the vendor series to the same
     timeline, so audit columns come out of the same single pass.
     """
-    day = tl.day_view(tl.bar_versions(raw_bars), records, vendor.get("hfq"), vendor.get("qfq"))
+    return _adjusted(tl.bar_versions(raw_bars), records, **vendor)
+
+
+def _adjusted(versions: DataFrame, records: DataFrame, **vendor: DataFrame) -> DataFrame:
+    day = tl.day_view(versions, records, vendor.get("hfq"), vendor.get("qfq"))
     return adjusted_frame(tl.bars_only(tl.sequenced(day)))
 
 
@@ -59,6 +63,11 @@ def adjust_prices(raw_bars: DataFrame, records: DataFrame) -> DataFrame:
     return adjusted_bars(raw_bars, records).select(*ADJUSTED_COLUMNS)
 
 
+def adjust_clean_prices(clean: DataFrame, records: DataFrame) -> DataFrame:
+    """:func:`adjust_prices` for bars that are validated already, which need no second check for copies."""
+    return _adjusted(clean, records).select(*ADJUSTED_COLUMNS)
+
+
 def snap_to_trading_day(raw_bars: DataFrame, records: DataFrame) -> DataFrame:
     """In-range records with the first trading day on or after their ex-date."""
     day = tl.day_view(tl.bar_versions(raw_bars), records)

@@ -29,18 +29,32 @@ def clean_price_bars(raw: DataFrame) -> DataFrame:
     return clean_from_day_view(tl.day_view(tl.bar_versions(raw)))
 
 
+def judged_bars(raw: DataFrame) -> DataFrame:
+    """Every distinct raw bar, clean or not, from one read of the raw bars.
+
+    Columns: the bar's, its ``first_ingested`` and ``last_ingested``,
+    ``n_versions`` (distinct bars of its ticker on that day) and ``rejected``
+    (the ticker has a day with two different bars).
+    """
+    day, ticker = Window.partitionBy("ticker", "trade_date"), Window.partitionBy("ticker")
+    # One exchange by ticker serves both windows.
+    counted = tl.bar_versions(raw).repartition("ticker").withColumn("n_versions", F.count(F.lit(1)).over(day))
+    return counted.withColumn("rejected", F.max("n_versions").over(ticker) > 1).drop("n_rows")
+
+
+def quarantined(judged: DataFrame) -> DataFrame:
+    """The conflicting bars among :func:`judged_bars`, as in :func:`quarantined_bars`."""
+    conflicting = judged.where(F.col("rejected") & (F.col("n_versions") > 1))
+    return conflicting.select(*BAR_COLUMNS, "n_versions", "first_ingested", "last_ingested")
+
+
 def quarantined_bars(raw: DataFrame) -> DataFrame:
     """Conflicting bars of rejected tickers: every version on every conflicting day.
 
-    Columns: ``ticker, trade_date, n_versions`` plus the bar values and
-    ingestion times of each version, so the conflict can be resolved upstream.
+    Columns: the bar's, ``n_versions`` and the first and last ingestion time of
+    each version, so the conflict can be resolved upstream.
     """
-    day = tl.day_view(tl.bar_versions(raw))
-    return (
-        day.where(tl.is_bar() & (F.col("n_versions") > 1))
-        .withColumn("trade_date", F.col("d"))
-        .select(*BAR_COLUMNS, "n_versions")
-    )
+    return quarantined(judged_bars(raw))
 
 
 def ticker_conflicts(raw: DataFrame) -> DataFrame:

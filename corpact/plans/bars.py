@@ -130,6 +130,6 @@ QUARANTINED_BARS_SQL = "WITH " + CLEAN_BARS_CTE + """,
 conflict_days AS (
   SELECT ticker, trade_date, count(*) AS n FROM bar_versions GROUP BY ticker, trade_date HAVING count(*) > 1)
 SELECT v.ticker, v.trade_date, v.open, v.high, v.low, v.close, v.volume, v.amount, v.reported_pct,
-       c.n::BIGINT AS n_versions
+       c.n::BIGINT AS n_versions, v.first_ingested, v.last_ingested
 FROM bar_versions v JOIN conflict_days c ON v.ticker = c.ticker AND v.trade_date = c.trade_date
 """

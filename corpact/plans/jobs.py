@@ -28,7 +28,7 @@ from corpact.operators import records as record_ops
 from corpact.operators import refresh as refresh_ops
 from corpact.session import work_folder
 from corpact.sources import text_files
-from corpact.sources.schemas import ADJUSTED_COLUMNS, BAR_VALUES, LOG_COLUMNS, STORE, STORE_COLUMNS
+from corpact.sources.schemas import ADJUSTED_COLUMNS, BAR_COLUMNS, BAR_VALUES, LOG_COLUMNS, STORE, STORE_COLUMNS
 from corpact.sources.storage import VersionedTable
 from corpact.sources.tables import Tables
 
@@ -70,24 +70,46 @@ ADJUSTED_SCHEMA = T.StructType(
 )
 
 
+LANDED_SCHEMA = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("trade_date", T.DateType()),
+        *[T.StructField(c, T.LongType() if c == "volume" else T.DoubleType()) for c in BAR_VALUES],
+        T.StructField("first_ingested", T.TimestampType()),
+        T.StructField("last_ingested", T.TimestampType()),
+        T.StructField("n_versions", T.LongType()),
+        T.StructField("rejected", T.BooleanType()),
+    ]
+)
+
+
 def read_adjusted_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ADJUSTED_SCHEMA).parquet(path).select(*ADJUSTED_COLUMNS)
 
 
-def write_bar_quarantine(spark: SparkSession, root: str, raw_bars: DataFrame) -> DataFrame:
-    """Commit the raw rows of every conflicting (ticker, day) as a quarantine version.
+def land_bars(spark: SparkSession, root: str, raw_bars: DataFrame) -> DataFrame:
+    """Validate ``raw_bars`` in one read and commit them as a version; returns its clean bars.
 
-    Returns the tickers without such a day: the ones a run writes.  Tickers and
-    their conflicting days are found once and written, one row per ticker.
+    A version holds every distinct bar, those of rejected tickers in a folder of
+    their own (see :func:`landed_bars`).  Committing it withdraws the clean bars
+    of a ticker that has turned conflicting since the version before.
     """
-    table = VersionedTable(spark, f"{root}/quarantine/bars")
+    table = VersionedTable(spark, f"{root}/bars")
     version = table.new_version()
-    bar_ops.ticker_conflicts(raw_bars).write.parquet(f"{version}/tickers")
-    conflicts = spark.read.parquet(f"{version}/tickers")
-    days = conflicts.select("ticker", F.explode("conflicting_days").alias("trade_date"))
-    raw_bars.join(days, ["ticker", "trade_date"], "left_semi").write.parquet(f"{version}/rows")
-    table.commit(f"{version}/rows")
-    return bar_ops.clean_tickers(conflicts)
+    judged = bar_ops.judged_bars(raw_bars)
+    ordered = judged.sortWithinPartitions("rejected", "ticker", "trade_date")
+    ordered.write.partitionBy("rejected").parquet(version)
+    table.commit(version)
+    return clean_landed_bars(spark, root)
+
+
+def landed_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The committed version that :func:`land_bars` wrote, as ``judged_bars`` gives it."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(VersionedTable(spark, f"{root}/bars").current())
+
+
+def clean_landed_bars(spark: SparkSession, root: str) -> DataFrame:
+    return landed_bars(spark, root).where(~F.col("rejected")).select(*BAR_COLUMNS)
 
 
 def write_record_quarantine(spark: SparkSession, root: str, stored: DataFrame) -> None:
@@ -106,19 +128,18 @@ def run_adjust(
     out_root: str,
     stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Validate, quarantine, adjust and write; returns the written rows of the processed tickers.
+    """Validate, land, adjust and write; returns the written rows of the processed tickers.
 
     ``records`` are parsed records; ``stored`` (raw store rows), when given,
-    is checked for invalid ex-dates, which go to the quarantine next to the
-    conflicting bars.
+    is checked for invalid ex-dates, which go to a quarantine.  The raw bars are
+    read once; all later steps start from the landed ones.
     """
-    processed = write_bar_quarantine(spark, out_root, raw_bars)
+    clean = land_bars(spark, out_root, raw_bars)
     if stored is not None:
         write_record_quarantine(spark, out_root, stored)
-    adjusted = adjust_ops.adjust_prices(raw_bars, records)
     path = f"{out_root}/adjusted"
-    write_adjusted_table(adjusted, path)
-    return read_adjusted_table(spark, path).join(processed, "ticker", "left_semi")
+    write_adjusted_table(adjust_ops.adjust_clean_prices(clean, records), path)
+    return read_adjusted_table(spark, path).join(clean.select("ticker").distinct(), "ticker", "left_semi")
 
 
 def adjust_requested(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,9 +159,11 @@ def export_adjusted_bars(spark: SparkSession, folder: str) -> DataFrame:
     a ticker's earlier output is replaced only when it is processed.
     """
     t = Tables(spark, folder)
-    adjusted = adjust_ops.adjust_prices(t.price_bars, record_ops.parse_action_records(t.fhps_stored))
+    root = job_root(spark, "export_adjusted_bars", folder)
+    clean = land_bars(spark, f"{root}/landed", t.price_bars)
+    adjusted = adjust_ops.adjust_clean_prices(clean, record_ops.parse_action_records(t.fhps_stored))
     values = [c for c in ADJUSTED_COLUMNS if c not in ("ticker", "trade_date")]
-    out = f"{job_root(spark, 'export_adjusted_bars', folder)}/bars"
+    out = f"{root}/bars"
     text_files.write_per_ticker(
         adjusted.select("ticker", *values, F.date_format("trade_date", "yyyy-MM-dd").alias("trade_date")),
         out,
@@ -154,8 +177,7 @@ def export_adjusted_bars(spark: SparkSession, folder: str) -> DataFrame:
         ]
     )
     back = text_files.read_per_ticker(spark, out, file_schema)
-    processed = bar_ops.clean_tickers(bar_ops.ticker_conflicts(t.price_bars))
-    return back.join(processed, "ticker", "left_semi").select(
+    return back.join(clean.select("ticker").distinct(), "ticker", "left_semi").select(
         "ticker",
         F.to_date("trade_date").alias("trade_date"),
         *values,
@@ -341,32 +363,12 @@ def refresh_and_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_price_bars_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the raw bars and land them: the clean table plus the quarantine.
-
-    The clean table is partitioned by ticker and replaced ticker by ticker;
-    the raw rows of conflicting days go to a committed quarantine version.
-    Returns the clean bars as written.
-    """
-    t = Tables(spark, folder)
-    root = job_root(spark, "clean_price_bars", folder)
-    processed = write_bar_quarantine(spark, root, t.price_bars)
-    clean = bar_ops.clean_price_bars(t.price_bars)
-    (
-        clean.repartition("ticker")
-        .sortWithinPartitions("ticker", "trade_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ticker")
-        .parquet(f"{root}/clean")
-    )
-    schema = T.StructType([*[f for f in ADJUSTED_SCHEMA.fields if f.name in BAR_VALUES or f.name == "trade_date"],
-                           T.StructField("ticker", T.StringType())])
-    back = spark.read.schema(schema).parquet(f"{root}/clean")
-    return back.join(processed, "ticker", "left_semi").select("ticker", "trade_date", *BAR_VALUES)
+    """Validate the raw bars and commit them, clean and quarantined ones apart; returns the clean bars as written."""
+    return land_bars(spark, job_root(spark, "clean_price_bars", folder), Tables(spark, folder).price_bars)
 
 
 def adjust_prices_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Adjust every ticker and write the table partitioned by ticker, with the quarantine."""
+    """Adjust every ticker and write the table partitioned by ticker, with the landed bars."""
     t = Tables(spark, folder)
     records = record_ops.parse_action_records(t.fhps_stored)
     return run_adjust(spark, t.price_bars, records, job_root(spark, "adjust_prices", folder), t.fhps_stored)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from corpact.operators import adjust
 from corpact.operators.audit import load_audit_log
+from corpact.operators.bars import judged_bars, quarantined
 from corpact.operators.records import parse_action_records
 from corpact.plans import jobs
 from corpact.plans.incremental import run_incremental_adjust
@@ -174,3 +175,26 @@ def test_command_line_writes_a_report(spark, tables, scratch):
     got = spark.read.parquet(out)
     want = refresh_plans.refresh_status(spark, tables.folder)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_landing_withdraws_a_ticker_that_turns_conflicting(spark, scratch):
+    when = dt.datetime(2024, 1, 3, 9)
+    bar = lambda ticker, close, hours=0: (ticker, dt.date(2024, 1, 2), 1.0, 1.0, 1.0, close, 5, 1.0, 0.0, when + dt.timedelta(hours=hours))
+    schema = (
+        "ticker string, trade_date date, open double, high double, low double, close double, "
+        "volume long, amount double, reported_pct double, ingested_at timestamp"
+    )
+    first = [bar("000001", 1.0), bar("000002", 1.0), bar("000002", 1.0, hours=1)]
+    assert {r.ticker for r in jobs.land_bars(spark, scratch, spark.createDataFrame(first, schema)).collect()} == {"000001", "000002"}
+    later = [*first, bar("000002", 2.0, hours=2)]
+    assert [r.ticker for r in jobs.land_bars(spark, scratch, spark.createDataFrame(later, schema)).collect()] == ["000001"]
+    held = quarantined(jobs.landed_bars(spark, scratch)).orderBy("close").collect()
+    assert [(r.ticker, r.close, r.n_versions, (r.last_ingested - r.first_ingested).seconds) for r in held] == [
+        ("000002", 1.0, 2, 3600),
+        ("000002", 2.0, 2, 0),
+    ]
+
+
+def test_validation_reads_the_raw_bars_once(tables):
+    plan = judged_bars(tables.price_bars)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corpact.plans import adjust, audit, bars, records, refresh
+from corpact.plans import adjust, audit, bars, jobs, records, refresh
 from tests.conftest import duck, table_sets
 from tests.frames import assert_same
 
@@ -80,3 +80,25 @@ def test_audit_and_refresh_match_reference_sql(spark, folder, report, sql, key,
     got = report(spark, folder).toPandas()
     want = duck(folder).execute(sql).fetchdf()
     assert_same(got, want, key, rel=rel)
+
+
+#: Jobs that write their result and return it as read back.
+WRITING = [
+    (jobs.clean_price_bars_job, bars.CLEAN_PRICE_BARS_SQL, ["ticker", "trade_date"], 0),
+    (jobs.adjust_prices_job, adjust.ADJUST_PRICES_SQL, ["ticker", "trade_date"], 1e-9),
+    (jobs.refresh_and_adjust, refresh.REFRESH_AND_ADJUST_SQL, ["ticker", "trade_date"], 1e-9),
+    (jobs.export_adjusted_bars, adjust.EXPORT_ADJUSTED_BARS_SQL, ["ticker", "trade_date"], 1e-9),
+    (jobs.audit_actions_job, audit.AUDIT_ACTIONS_SQL, ["ticker"], 0),
+    (jobs.audit_actions_restart, audit.AUDIT_LOG_UPSERT_SQL, ["ticker"], 0),
+    (jobs.export_audit_log, audit.AUDIT_LOG_UPSERT_SQL, ["ticker"], 0),
+    (jobs.refresh_and_audit, refresh.REFRESH_AND_AUDIT_SQL, ["ticker"], 0),
+    (jobs.refresh_actions_job, refresh.REFRESH_ACTIONS_SQL, ["ticker", "seq"], 0),
+    (jobs.refresh_actions_restart, refresh.REFRESH_ACTIONS_SQL, ["ticker", "seq"], 0),
+    (jobs.export_action_store, refresh.EXPORT_ACTION_STORE_SQL, ["ticker", "seq"], 0),
+]
+
+
+@pytest.mark.parametrize("folder", table_sets(), ids=lambda f: f.rsplit("/", 1)[-1])
+@pytest.mark.parametrize("job,sql,key,rel", WRITING, ids=[c[0].__name__ for c in WRITING])
+def test_written_results_match_reference_sql(spark, folder, job, sql, key, rel):
+    assert_same(job(spark, folder).toPandas(), duck(folder).execute(sql).fetchdf(), key, rel=rel)
