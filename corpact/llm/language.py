@@ -22,6 +22,8 @@ ORDERS = (1, 2, 3)
 BLOCK = 1 << 20
 #: Documents of each language that learning uses, about; all if there are fewer.
 SAMPLE_PER_LANGUAGE = 1_200
+#: Below so many examples, each is used both to learn and to calibrate.
+FEW_EXAMPLES = 50
 UNDETERMINED = "und"
 
 
@@ -62,31 +64,42 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def learn(examples: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 3, rate: float = 2.0, l1: float = 0.02, l2: float = 0.01) -> LanguageModel:
-    """Fit a model to (language, n-gram positions, counts); every fifth example calibrates it."""
+    """Fit a model to (language, n-gram positions, counts); every fifth example calibrates it.
+
+    Fewer than ``FEW_EXAMPLES`` are all learned from, and calibrate by
+    cross-validation: each fifth is scored by a model of the others.
+    """
     languages = sorted({e[0] for e in examples})
     seen = np.zeros(FEATURES)
     for _, at, _ in examples:
         seen[at] += 1
-    model = LanguageModel(languages, np.log((1 + len(examples)) / (1 + seen)) + 1, np.zeros((FEATURES, len(languages))))
+    idf = np.log((1 + len(examples)) / (1 + seen)) + 1
     truth = {name: row for name, row in zip(languages, np.eye(len(languages)), strict=True)}
-    apart = examples[::5] if len(examples) >= 50 else []
-    learned = [e for i, e in enumerate(examples) if i % 5] if apart else examples
-    leaders, squares = np.zeros_like(model.weights), np.zeros_like(model.weights)
-    rng = np.random.default_rng(0)
-    for _ in range(epochs):
-        for i in rng.permutation(len(learned)):
-            name, at, counts = learned[i]
-            x, w = model.features(at, counts), model.weights[at]
-            slope = np.outer(x, softmax(x @ w) - truth[name])
-            grown = squares[at] + slope**2
-            leaders[at] += slope - (np.sqrt(grown) - np.sqrt(squares[at])) / rate * w
-            squares[at] = grown
-            z = leaders[at]
-            model.weights[at] = -np.sign(z) * np.maximum(np.abs(z) - l1, 0) / ((1 + np.sqrt(grown)) / rate + l2)
-    if apart:
-        scores = [(model.features(at, counts) @ model.weights[at], languages.index(name)) for name, at, counts in apart]
-        loss = lambda t: -sum(np.log(max(softmax(s / t)[k], 1e-12)) for s, k in scores)
-        model.temperature = min(np.geomspace(0.05, 5, 60), key=loss)
+
+    def fitted(learned: list[tuple[str, np.ndarray, np.ndarray]]) -> LanguageModel:
+        model = LanguageModel(languages, idf, np.zeros((FEATURES, len(languages))))
+        leaders, squares = np.zeros_like(model.weights), np.zeros_like(model.weights)
+        rng = np.random.default_rng(0)
+        for _ in range(epochs):
+            for i in rng.permutation(len(learned)):
+                name, at, counts = learned[i]
+                x, w = model.features(at, counts), model.weights[at]
+                slope = np.outer(x, softmax(x @ w) - truth[name])
+                grown = squares[at] + slope**2
+                leaders[at] += slope - (np.sqrt(grown) - np.sqrt(squares[at])) / rate * w
+                squares[at] = grown
+                z = leaders[at]
+                model.weights[at] = -np.sign(z) * np.maximum(np.abs(z) - l1, 0) / ((1 + np.sqrt(grown)) / rate + l2)
+        return model
+
+    few, scores = len(examples) < FEW_EXAMPLES, []
+    for fold in range(5 if few else 1):
+        model = fitted([e for i, e in enumerate(examples) if i % 5 != fold])
+        scores += [(model.features(at, counts) @ model.weights[at], languages.index(name)) for name, at, counts in examples[fold::5]]
+    if few:
+        model = fitted(examples)
+    loss = lambda t: -sum(np.log(max(softmax(s / t)[k], 1e-12)) for s, k in scores)
+    model.temperature = min(np.geomspace(0.05, 5, 60), key=loss)
     return model
 
 

@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from corpact.llm.language import BLOCK, language_report, ngram_counts
+from corpact.llm.language import BLOCK, FEW_EXAMPLES, language_report, learn, ngram_counts
 from tests.llm.frames import by_id, documents
 
 SYLLABLES = {"en": ["the", "ing", "er", "wh", "and "], "de": ["sch", "ung", "ei", "ü", "der "], "xx": ["qo", "zz", "ya", "ø", "ba "]}
@@ -34,3 +35,27 @@ def test_nothing_to_learn_from(spark):
 def test_long_texts_count_whole():
     text = "abcé" * (BLOCK // 2)
     assert ngram_counts(text).sum() == 3 * len(text) - 3
+
+
+def test_few_examples_are_calibrated():
+    rng = random.Random(8)
+
+    def example(lang):
+        counts = ngram_counts(prose(rng, lang))
+        at = np.flatnonzero(counts)
+        return lang, at, counts[at]
+
+    model = learn([example(lang) for lang in ["en", "de", "xx"] * (FEW_EXAMPLES // 3)])
+    fresh = [example(lang) for lang in ["en", "de", "xx"] * 40]
+
+    def loss(temperature):
+        model.temperature = temperature
+        return -np.mean([np.log(model.probabilities(at, counts)[model.languages.index(lang)]) for lang, at, counts in fresh])
+
+    assert model.temperature != 1
+    assert loss(model.temperature) < loss(1.0)
+
+
+def test_one_example():
+    model = learn([("en", np.array([3]), np.array([2]))])
+    assert model.probabilities(np.array([3]), np.array([1])).tolist() == [1.0]
