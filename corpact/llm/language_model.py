@@ -13,6 +13,7 @@ Words are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,8 +39,8 @@ END = 0
 BLOCK = 1 << 19
 #: Each round trains on its own part of the texts.
 ROUNDS = 3
-#: Examples for each token: one in four is ample for so few parameters, while a small corpus is gone over until it has given PRACTICE examples.
-LEAST_SHARE, PRACTICE = 0.25, 2_000_000
+#: Every token is an example; a small corpus is gone over until it has given so many.
+PRACTICE = 2_000_000
 MINIBATCH, NOISE, RATE = 512, 64, 0.1
 #: Parameters that travel in one row while they are averaged.
 SLICE = 4096
@@ -195,10 +196,10 @@ class Parameters:
         return sums
 
 
-def trained_once(texts: DataFrame, start: Parameters, alphabet: Alphabet, shares: np.ndarray, practice: float, seed: int) -> Parameters:
+def trained_once(texts: DataFrame, start: Parameters, alphabet: Alphabet, shares: np.ndarray, passes: int, seed: int) -> Parameters:
     """The parameters after every task has trained its own copy on its texts, averaged by the examples each has seen.
 
-    ``practice`` is the number of examples for each token, drawn at random.
+    Every token is an example ``passes`` times, in random order.
     """
     names = ["slice", "seen", "values"]
     log_noise = np.log(NOISE * shares).astype(np.float32)
@@ -211,7 +212,7 @@ def trained_once(texts: DataFrame, start: Parameters, alphabet: Alphabet, shares
             for tokens in token_blocks(batch.column(0)):
                 units = alphabet.units(tokens.words, tokens.endings)
                 near, far = contexts(units, tokens.owners)
-                chosen = draw.integers(len(units), size=int(np.ceil(practice * len(units))))
+                chosen = draw.permuted(np.tile(np.arange(len(units)), (passes, 1)), axis=1).ravel()
                 for at in range(0, len(chosen), MINIBATCH):
                     some = chosen[at : at + MINIBATCH]
                     noise = np.minimum(np.searchsorted(reach, draw.random(NOISE)), UNITS - 1)
@@ -268,9 +269,9 @@ def learned_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
         mass[units[own]] = learned[own] + 1
         np.subtract.at(mass, OWN + endings[own], learned[own] + 1)
     shares = mass / mass.sum()
-    model, practice = Parameters.initial(shares), max(LEAST_SHARE, PRACTICE / max(total, 1))
+    model, passes = Parameters.initial(shares), math.ceil(PRACTICE / max(total, 1))
     for number in range(ROUNDS if total else 0):
-        model = trained_once(texts.filter(F.col("learn") & (F.col("part") == number)), model, alphabet, shares, practice, number)
+        model = trained_once(texts.filter(F.col("learn") & (F.col("part") == number)), model, alphabet, shares, passes, number)
     log_group = np.where(np.arange(UNITS) < OWN, 0.0, np.log10(mass))
     return LanguageModel(alphabet, model, model.log_sums(), words, learned, log_group, total, distinct)
 

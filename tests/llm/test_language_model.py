@@ -65,6 +65,18 @@ def test_probabilities_add_up_to_one():
         assert np.exp((before[near] + further[far]) @ after.T + bias - sums[near, far]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_every_token_is_learned_from(spark):
+    words = [f"word{i}" for i in range(300)]
+    texts = documents(spark, {i: " ".join(words[i::3]) for i in range(3)}).withColumn("learn", F.lit(True))
+    alphabet = lm.Alphabet(lm.frequent_words(lm.word_counts(texts)))
+    shares = np.full(lm.UNITS, 1e-12)
+    shares[-1] = 1  # all noise is drawn from this unit, so other biases move only where their word is an example
+    start = lm.Parameters.initial(shares)
+    after = lm.trained_once(texts, start, alphabet, shares, 1, 0)
+    moved = after.parts[3] != start.parts[3]
+    assert moved[: len(alphabet.own)].all() and len(alphabet.own) == len(words) + 1
+
+
 def test_odd_rows(spark):
     docs = documents(spark, {1: "one two", 2: None}).withColumn("row", F.lit("clash"))
     docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
