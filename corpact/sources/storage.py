@@ -19,7 +19,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -86,6 +87,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
+def spread_by_ticker(df: DataFrame) -> DataFrame:
+    """``df`` dealt by ticker over all shuffle partitions, to write a file for each ticker.
+
+    Such a write costs time for each file more than for each byte.  With the
+    number of partitions given, adaptive execution doesn't gather thousands of
+    small files in a few tasks.  The hash keeps this shuffle apart from an
+    earlier one by ticker, which Spark would use in its place.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, F.xxhash64("ticker"))
+
+
 class VersionedTable:
     """A table kept as committed versions under ``root`` (see module doc)."""
 
