@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from corpact.functions.columns import parse_date_text
 from corpact.session import enable_gbk
+from corpact.sources.storage import spread_by_ticker
 
 ENCODING = "GBK"
 
@@ -205,7 +206,7 @@ def write_per_ticker(df: DataFrame, folder: str, order: list[str]) -> None:
     """
     enable_gbk(df.sparkSession)
     (
-        df.repartition("ticker")
+        spread_by_ticker(df)
         .sortWithinPartitions("ticker", *(f"`{c}`" for c in order))
         .select(*_cells_of(df))
         .write.mode("overwrite")

@@ -9,10 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpact.plans import jobs
+from corpact.sources import text_files
 from corpact.sources.schemas import ADJUSTED_COLUMNS
 
 
-@pytest.mark.parametrize("write", [jobs.write_adjusted_table])
+def write_text(df, folder):
+    text_files.write_per_ticker(df.select("ticker", "trade_date", "close"), folder, ["trade_date"])
+
+
+@pytest.mark.parametrize("write", [jobs.write_adjusted_table, write_text])
 def test_small_tables_are_written_by_all_tasks(spark, write):
     values = [F.lit(1).cast("bigint" if c == "volume" else "double").alias(c) for c in ADJUSTED_COLUMNS[2:]]
     bars = spark.range(60).select(F.format_string("%06d", "id").alias("ticker"), F.lit("2024-01-02").cast("date").alias("trade_date"), *values)
