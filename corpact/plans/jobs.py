@@ -29,7 +29,7 @@ from corpact.operators import refresh as refresh_ops
 from corpact.session import work_folder
 from corpact.sources import text_files
 from corpact.sources.schemas import ADJUSTED_COLUMNS, BAR_COLUMNS, BAR_VALUES, LOG_COLUMNS, STORE, STORE_COLUMNS
-from corpact.sources.storage import VersionedTable, spread_by_ticker
+from corpact.sources.storage import VersionedTable, for_many_files, spread_by_ticker
 from corpact.sources.tables import Tables
 
 RECORD_COLUMNS = ["ticker", "seq", "ex_date", "cash_per_10", "bonus_per_10"]
@@ -46,10 +46,10 @@ def job_root(spark: SparkSession, job: str, folder: str) -> str:
 
 def write_adjusted_table(adjusted: DataFrame, path: str) -> None:
     """Write adjusted bars as Parquet partitioned by ticker, replacing only those tickers."""
+    rows = spread_by_ticker(adjusted.select(*ADJUSTED_COLUMNS)).sortWithinPartitions("ticker", "trade_date")
     (
-        spread_by_ticker(adjusted.select(*ADJUSTED_COLUMNS))
-        .sortWithinPartitions("ticker", "trade_date")
-        .write.mode("overwrite")
+        for_many_files(rows.write)
+        .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ticker")
         .parquet(path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +43,19 @@ def work_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str
 def enable_gbk(spark: SparkSession) -> None:
     """Allow the GBK charset in CSV readers and writers (off by default in Spark 4)."""
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Tables opened inside list their folders in four tasks a core at most.
+
+    Spark starts a task for each folder, up to 10,000, and with a folder for
+    each ticker starting them takes far longer than the listing.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

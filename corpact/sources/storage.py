@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -99,6 +99,18 @@ def spread_by_ticker(df: DataFrame) -> DataFrame:
     return df.repartition(partitions, F.xxhash64("ticker"))
 
 
+def for_many_files(writer: DataFrameWriter) -> DataFrameWriter:
+    """``writer`` set up to write thousands of files, when they go to a local disk.
+
+    There Hadoop starts a process to set the permissions of each new file, and
+    another for its checksum file.  The raw local file system writes no checksum
+    files.  Other file systems are not touched by these options.
+    """
+    return writer.options(
+        **{"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    )
+
+
 class VersionedTable:
     """A table kept as committed versions under ``root`` (see module doc)."""
 

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpact.functions.columns import parse_date_text
-from corpact.session import enable_gbk
-from corpact.sources.storage import spread_by_ticker
+from corpact.session import enable_gbk, few_listing_tasks
+from corpact.sources.storage import for_many_files, spread_by_ticker
 
 ENCODING = "GBK"
 
@@ -88,7 +88,8 @@ def _cells_of(df: DataFrame, keep: str = "ticker") -> list[Column]:
 
 def _widest(spark: SparkSession, folder: str) -> int:
     """Cells that the widest row under ``folder`` can have, by its commas; no GBK character holds a comma's byte."""
-    lines = spark.read.option("recursiveFileLookup", True).text(folder)
+    with few_listing_tasks(spark):
+        lines = spark.read.option("recursiveFileLookup", True).text(folder)
     return 1 + (lines.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(","))))).first()[0] or 0)
 
 
@@ -104,7 +105,9 @@ def _generic(spark: SparkSession, folder: str, multiline: bool) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
     )
-    return reader.csv(folder).select("*", F.col("_metadata.file_path").alias("file_path"))
+    with few_listing_tasks(spark):
+        rows = reader.csv(folder)
+    return rows.select("*", F.col("_metadata.file_path").alias("file_path"))
 
 
 def _cells(rows: DataFrame) -> Column:
@@ -205,11 +208,10 @@ def write_per_ticker(df: DataFrame, folder: str, order: list[str]) -> None:
     overwrite); the columns are written in ``df``'s order.
     """
     enable_gbk(df.sparkSession)
+    rows = spread_by_ticker(df).sortWithinPartitions("ticker", *(f"`{c}`" for c in order)).select(*_cells_of(df))
     (
-        spread_by_ticker(df)
-        .sortWithinPartitions("ticker", *(f"`{c}`" for c in order))
-        .select(*_cells_of(df))
-        .write.mode("overwrite")
+        for_many_files(rows.write)
+        .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("encoding", ENCODING)

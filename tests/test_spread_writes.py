@@ -17,12 +17,36 @@ def write_text(df, folder):
     text_files.write_per_ticker(df.select("ticker", "trade_date", "close"), folder, ["trade_date"])
 
 
+def one_bar_each(spark, tickers):
+    values = [F.lit(1).cast("bigint" if c == "volume" else "double").alias(c) for c in ADJUSTED_COLUMNS[2:]]
+    return spark.range(tickers).select(F.format_string("%06d", "id").alias("ticker"), F.lit("2024-01-02").cast("date").alias("trade_date"), *values)
+
+
 @pytest.mark.parametrize("write", [jobs.write_adjusted_table, write_text])
 def test_small_tables_are_written_by_all_tasks(spark, write):
-    values = [F.lit(1).cast("bigint" if c == "volume" else "double").alias(c) for c in ADJUSTED_COLUMNS[2:]]
-    bars = spark.range(60).select(F.format_string("%06d", "id").alias("ticker"), F.lit("2024-01-02").cast("date").alias("trade_date"), *values)
+    bars = one_bar_each(spark, 60)
     folder = tempfile.mkdtemp(prefix="corpact-spread-")
     write(bars.dropDuplicates(["ticker"]), folder)  # a shuffle by ticker comes before the write
     files = glob.glob(f"{folder}/ticker=*/part-*")
     assert len(files) == 60
     assert len({name.split("/part-")[1][:5] for name in files}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("write", [jobs.write_adjusted_table, write_text])
+def test_one_new_file_for_each_ticker_on_a_local_disk(spark, write):
+    folder = tempfile.mkdtemp(prefix="corpact-spread-")
+    write(one_bar_each(spark, 5), folder)
+    assert len(glob.glob(f"{folder}/ticker=*/*", include_hidden=True)) == 5  # no checksum files beside them
+
+
+def test_folders_of_many_tickers_are_listed_in_few_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="corpact-listing-")
+    text_files.write_vendor_files(one_bar_each(spark, 60), folder, text_files.PRICE_HEADERS)
+    spark.sparkContext.setJobGroup("listing", "read the files of 60 tickers")
+    try:
+        assert text_files.read_vendor_bars(spark, folder).count() == 60
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(i) for job in tracker.getJobIdsForGroup("listing") for i in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 4 * spark.sparkContext.defaultParallelism
