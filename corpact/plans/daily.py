@@ -47,7 +47,8 @@ def _run(t: Tables, root: str, refreshed: DataFrame, tickers: DataFrame, previou
     tickers.write.parquet(f"{version}/tickers")
     store = jobs.read_store(spark, f"{version}/store")
     records = store.where(F.col("ex_date").isNotNull()).select(*jobs.RECORD_COLUMNS)
-    of_run = (lambda df: df) if changed is None else (lambda df: df.join(changed, "ticker", "left_semi"))
+    # Only bars of changed tickers are shuffled: a snapshot's tickers fit in every task.
+    of_run = (lambda df: df) if changed is None else (lambda df: df.join(F.broadcast(changed), "ticker", "left_semi"))
     bars, records = of_run(t.price_bars), of_run(records)
     jobs.write_adjusted_table(adjust_ops.adjust_prices(bars, records), f"{root}/adjusted")
     timeline = audit_ops.audit_timeline(bars, records, of_run(t.hfq_bars), of_run(t.qfq_bars))
