@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system names it, or None when it isn't on a local disk."""
+    fs, hpath = _fs(spark, path)
+    return hpath.toUri().getPath() if fs.getUri().getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly under ``folder`` (empty when it is absent)."""
     fs, hpath = _fs(spark, folder)

@@ -13,23 +13,37 @@ encoding (line breaks, quotes, padding, characters that GBK lacks, or nothing at
 all) is written as a JSON string in ASCII, so that each row stays on one line,
 and a missing value is an empty cell.
 
-Writing uses one output folder per ticker (``ticker=<code>``), rows in date
+Exports use one output folder per ticker (``ticker=<code>``), rows in date
 order, and dynamic partition overwrite, so a run replaces exactly the tickers
 it wrote and leaves every other ticker's output alone; each ticker's new
-files become visible together when the job commits.
+files become visible together when the job commits.  Files in the vendor's form
+stand side by side in one folder, ``<code>.csv`` each, when it is on a local disk.
 """
 
 from __future__ import annotations
 
+import csv
+import os
+import uuid
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpact.functions.columns import parse_date_text
 from corpact.session import enable_gbk, few_listing_tasks
-from corpact.sources.storage import for_many_files, spread_by_ticker
+from corpact.sources.storage import for_many_files, local_path, spread_by_ticker
 
 ENCODING = "GBK"
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+#: Stands for a missing ticker in file names, as in Spark's own folder names.
+NO_TICKER = "__HIVE_DEFAULT_PARTITION__"
 
 # Vendor column headers, in file order of the vendor's price files, and the
 # names they get here.  The first three are the ones the adjustment reads.
@@ -123,6 +137,10 @@ def read_by_header(
     that file's header row.  Output: ``file_path``, ``c0`` (the first cell, a
     row label in the vendor's files) and one text column per ``headers``
     value (NULL when a file lacks that column).
+
+    The layouts are sent to every task, so that no data row has to be shuffled to
+    meet its own.  There is one for each file, and Spark keeps the list of files
+    on the driver anyway.
     """
     rows = _generic(spark, folder, multiline)
     cells = _cells(rows)
@@ -136,12 +154,12 @@ def read_by_header(
             ).alias("layout")
         )
     )
-    data = rows.where(~F.coalesce(is_header, F.lit(False))).join(layouts, "file_path")
+    data = rows.where(~F.coalesce(is_header, F.lit(False))).select("file_path", "c0", cells.alias("cells"))
     picked = [
-        F.when(F.col("layout")[en] > 0, cell_text(F.element_at(cells, F.col("layout")[en]))).alias(en)
-        for en in headers.values()
+        F.when(F.col("layout")[en] > 0, F.element_at("cells", F.col("layout")[en])).alias(en) for en in headers.values()
     ]
-    return data.select("file_path", "c0", *picked)
+    texts = data.join(F.broadcast(layouts), "file_path").select("file_path", "c0", *picked)
+    return texts.select("file_path", "c0", *[cell_text(F.col(en)).alias(en) for en in headers.values()])
 
 
 def _ticker() -> Column:
@@ -216,17 +234,60 @@ def write_per_ticker(df: DataFrame, folder: str, order: list[str]) -> None:
         .option("header", True)
         .option("encoding", ENCODING)
         .option("escape", '"')
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .partitionBy("ticker")
         .csv(folder)
     )
 
 
+def _file_writer(folder: str, headers: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that writes lines, sorted by file name, as files in ``folder``, and returns how many.
+
+    A file gets its name once it is complete, so a repeated task replaces whole files.
+    """
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+        for batch in batches:
+            names, lines = batch.columns
+            runs, start = pc.run_end_encode(names), 0
+            for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+                yield name, "\n".join(lines.slice(start, end - start).to_pylist()) + "\n"
+                start = end
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = 0
+        for name, texts in groupby(stretches(batches), itemgetter(0)):
+            draft = os.path.join(folder, f".{uuid.uuid4().hex}.tmp")
+            with open(draft, "w", encoding=ENCODING, newline="") as out:
+                csv.writer(out, lineterminator="\n").writerow(headers)
+                out.writelines(text for _, text in texts)
+            os.replace(draft, os.path.join(folder, f"{quote(name, safe='')}.csv"))
+            files += 1
+        yield pa.RecordBatch.from_pydict({"files": [files]})
+
+    return write
+
+
 def write_vendor_files(df: DataFrame, folder: str, headers: dict[str, str]) -> None:
-    """Write ``df`` in the vendor's form: one file per ticker, the row label ``seq`` first, then ``headers`` in order."""
+    """Write ``df`` in the vendor's form: one file per ticker, the row label ``seq`` first, then ``headers`` in order.
+
+    On a local disk the tasks write the files themselves: Hadoop would start a
+    process for every file and folder to set its permissions, which takes longer
+    than the writing.  Other file systems get a folder for each ticker.
+    """
     label = F.col("seq") if "seq" in df.columns else F.lit(None).cast("bigint")
     cells = [F.col(en).alias(zh) for zh, en in headers.items()]
-    write_per_ticker(df.select("ticker", label.alias("序号"), *cells, F.col("ticker").alias(CODE_HEADER)), folder, ["序号"])
+    rows = df.select("ticker", label.alias("序号"), *cells, F.col("ticker").alias(CODE_HEADER))
+    disk = local_path(df.sparkSession, folder)
+    if disk is None:
+        write_per_ticker(rows, folder, ["序号"])
+        return
+    os.makedirs(disk, exist_ok=True)
+    name = F.when(F.col("ticker") != "", F.col("ticker")).otherwise(NO_TICKER)
+    line = F.to_csv(F.struct(*_cells_of(rows)[1:]), {"escape": '"', "timestampNTZFormat": TIMESTAMP_FORMAT})
+    lines = spread_by_ticker(rows).sortWithinPartitions("ticker", "序号").select(name.alias("name"), line.alias("line"))
+    write = _file_writer(disk, rows.columns[1:])
+    lines.mapInArrow(write, "files long").write.format("noop").mode("overwrite").save()
 
 
 def read_per_ticker(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -242,7 +303,7 @@ def read_per_ticker(spark: SparkSession, folder: str, schema: T.StructType) -> D
         .option("enforceSchema", False)
         .option("encoding", ENCODING)
         .option("escape", '"')
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .csv(folder)
     )
     texts = [f.name for f in schema.fields if f.dataType == T.StringType() and f.name != "ticker"]

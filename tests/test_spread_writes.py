@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import os
 import tempfile
 
 import pytest
@@ -41,7 +42,8 @@ def test_one_new_file_for_each_ticker_on_a_local_disk(spark, write):
 
 def test_folders_of_many_tickers_are_listed_in_few_tasks(spark):
     folder = tempfile.mkdtemp(prefix="corpact-listing-")
-    text_files.write_vendor_files(one_bar_each(spark, 60), folder, text_files.PRICE_HEADERS)
+    bars = one_bar_each(spark, 60).select("ticker", F.lit(0).alias("序号"), F.col("trade_date").alias("日期"), F.col("close").alias("收盘"))
+    text_files.write_per_ticker(bars, folder, ["日期"])
     spark.sparkContext.setJobGroup("listing", "read the files of 60 tickers")
     try:
         assert text_files.read_vendor_bars(spark, folder).count() == 60
@@ -50,3 +52,37 @@ def test_folders_of_many_tickers_are_listed_in_few_tasks(spark):
     tracker = spark.sparkContext.statusTracker()
     stages = [tracker.getStageInfo(i) for job in tracker.getJobIdsForGroup("listing") for i in tracker.getJobInfo(job).stageIds]
     assert max(stage.numTasks for stage in stages if stage) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_vendor_files_stand_side_by_side_on_a_local_disk(spark):
+    folder = tempfile.mkdtemp(prefix="corpact-vendor-")
+    text_files.write_vendor_files(one_bar_each(spark, 60), folder, text_files.PRICE_HEADERS)
+    assert sorted(os.listdir(folder)) == [f"{i:06d}.csv" for i in range(60)]  # no folders, whose permissions cost a process each
+
+
+def test_vendor_files_keep_tickers_and_rows_over_several_batches(spark):
+    tickers = ["000001", "a/b", "50%", "深", " x"]
+    bars = spark.createDataFrame([(t, i, float(i)) for t in tickers for i in range(5)], "ticker string, seq long, close double")
+    folder, key = tempfile.mkdtemp(prefix="corpact-vendor-"), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, 2)
+    try:
+        text_files.write_vendor_files(bars.withColumn("trade_date", F.lit("2024-01-02")), folder, {"日期": "trade_date", "收盘": "close"})
+    finally:
+        spark.conf.set(key, before)
+    back = text_files.read_vendor_series(spark, folder, "close").select("ticker", "close")
+    assert len(os.listdir(folder)) == len(tickers)
+    assert sorted(map(tuple, back.collect())) == sorted((t, float(i)) for t in tickers for i in range(5))
+
+
+def test_rows_meet_their_header_without_a_shuffle(spark):
+    folder = tempfile.mkdtemp(prefix="corpact-vendor-")
+    text_files.write_vendor_files(one_bar_each(spark, 5), folder, text_files.PRICE_HEADERS)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, -1)
+    try:
+        plan = text_files.read_vendor_bars(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
