@@ -124,6 +124,16 @@ def _generic(spark: SparkSession, folder: str, multiline: bool) -> DataFrame:
     return rows.select("*", F.col("_metadata.file_path").alias("file_path"))
 
 
+def _lines_with(spark: SparkSession, folder: str, text: str, columns: list[str]) -> DataFrame:
+    """Lines that hold ``text``, with the cells that :func:`_generic` gives them; no other line is decoded or split."""
+    with few_listing_tasks(spark):
+        lines = spark.read.option("recursiveFileLookup", True).text(folder)
+    line = F.col("value").cast("binary")
+    found = lines.where(F.contains(line, F.lit(bytearray(text.encode(ENCODING)))))
+    cells = F.from_csv(F.decode(line, ENCODING), ", ".join(f"{c} string" for c in columns), {"escape": '"'})
+    return found.select(cells.alias("cells"), F.col("_metadata.file_path").alias("file_path")).select("cells.*", "file_path")
+
+
 def _cells(rows: DataFrame) -> Column:
     return F.array(*[F.col(c) for c in rows.columns if c != "file_path"])
 
@@ -145,8 +155,9 @@ def read_by_header(
     rows = _generic(spark, folder, multiline)
     cells = _cells(rows)
     is_header = F.array_contains(cells, anchor)
+    candidates = rows if multiline else _lines_with(spark, folder, anchor, rows.columns[:-1])
     layouts = (
-        rows.where(is_header)
+        candidates.where(is_header)
         .groupBy("file_path")
         .agg(
             F.max(

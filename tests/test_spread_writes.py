@@ -86,3 +86,4 @@ def test_rows_meet_their_header_without_a_shuffle(spark):
     finally:
         spark.conf.set(key, before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert plan.count("FileScan csv") == 1  # headers are found without splitting every line into cells again
