@@ -125,13 +125,14 @@ def _generic(spark: SparkSession, folder: str, multiline: bool) -> DataFrame:
 
 
 def _lines_with(spark: SparkSession, folder: str, text: str, columns: list[str]) -> DataFrame:
-    """Lines that hold ``text``, with the cells that :func:`_generic` gives them; no other line is decoded or split."""
+    """``file_path`` and ``cells`` of the lines that hold ``text``; no other line is decoded or split."""
     with few_listing_tasks(spark):
         lines = spark.read.option("recursiveFileLookup", True).text(folder)
     line = F.col("value").cast("binary")
     found = lines.where(F.contains(line, F.lit(bytearray(text.encode(ENCODING)))))
     cells = F.from_csv(F.decode(line, ENCODING), ", ".join(f"{c} string" for c in columns), {"escape": '"'})
-    return found.select(cells.alias("cells"), F.col("_metadata.file_path").alias("file_path")).select("cells.*", "file_path")
+    split = found.select(cells.alias("line"), F.col("_metadata.file_path").alias("file_path"))
+    return split.select("file_path", F.array(*[F.col("line")[c] for c in columns]).alias("cells"))
 
 
 def _cells(rows: DataFrame) -> Column:
@@ -152,20 +153,20 @@ def read_by_header(
     meet its own.  There is one for each file, and Spark keeps the list of files
     on the driver anyway.
     """
-    rows = _generic(spark, folder, multiline)
-    cells = _cells(rows)
-    is_header = F.array_contains(cells, anchor)
-    candidates = rows if multiline else _lines_with(spark, folder, anchor, rows.columns[:-1])
+    generic = _generic(spark, folder, multiline)
+    rows = generic.select("file_path", "c0", _cells(generic).alias("cells"))
+    is_header = F.array_contains("cells", anchor)
+    candidates = rows if multiline else _lines_with(spark, folder, anchor, generic.columns[:-1])
     layouts = (
         candidates.where(is_header)
         .groupBy("file_path")
         .agg(
             F.max(
-                F.struct(*[F.array_position(cells, zh).cast("int").alias(en) for zh, en in headers.items()])
+                F.struct(*[F.array_position("cells", zh).cast("int").alias(en) for zh, en in headers.items()])
             ).alias("layout")
         )
     )
-    data = rows.where(~F.coalesce(is_header, F.lit(False))).select("file_path", "c0", cells.alias("cells"))
+    data = rows.where(~F.coalesce(is_header, F.lit(False)))
     picked = [
         F.when(F.col("layout")[en] > 0, F.element_at("cells", F.col("layout")[en])).alias(en) for en in headers.values()
     ]
